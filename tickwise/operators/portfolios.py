@@ -57,7 +57,11 @@ def leg_registration_prices(pairs: DataFrame, prices: DataFrame, first_quotes: D
             "registered_batch",
             "quantity",
             "registration_price",
-            F.greatest(F.col("registered_batch"), F.col("first_quote_batch")).alias("priced_batch"),
+            # greatest() skips nulls, so a symbol that never ticks is handled explicitly.
+            F.when(
+                F.col("first_quote_batch").isNotNull(),
+                F.greatest(F.col("registered_batch"), F.col("first_quote_batch")),
+            ).alias("priced_batch"),
         )
     )
 
