@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import glob
 import math
 import os
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 
 def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -21,43 +21,39 @@ def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _normalise(value):
-    if value is None or value is pd.NA or value is pd.NaT:
+    if value is None:
         return None
+    if isinstance(value, bool):
+        return value
     if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 9)
-    if isinstance(value, np.ndarray):
-        return tuple(_normalise(v) for v in value.tolist())
+        return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 9)
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
     if isinstance(value, (list, tuple)):
         return tuple(_normalise(v) for v in value)
-    if isinstance(value, pd.Timestamp):
-        return value.tz_localize(None) if value.tzinfo is not None else value
-    if hasattr(value, "item"):
-        return value.item()
     return value
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_normalise(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+def _sort_key(row):
+    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
 
 
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    collected = df.collect()
-    cols = df.columns
-    pdf = pd.DataFrame([tuple(r) for r in collected], columns=cols)
-    return cols, rows(pdf)
+def normalised_rows(records) -> list[tuple]:
+    return sorted((tuple(_normalise(v) for v in rec) for rec in records), key=_sort_key)
 
 
 def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> tuple[bool, str]:
-    cols, got = spark_rows(spark_df)
-    ref = con.execute(sql).df()
-    if list(ref.columns) != cols:
-        return False, f"columns differ: spark {cols} vs reference {list(ref.columns)}"
-    want = rows(ref)
+    cols = spark_df.columns
+    got = normalised_rows(tuple(r) for r in spark_df.collect())
+    cur = con.execute(sql)
+    ref_cols = [d[0] for d in cur.description]
+    want = normalised_rows(cur.fetchall())
+    if ref_cols != cols:
+        return False, f"columns differ: spark {cols} vs reference {ref_cols}"
     if got == want:
         return True, f"{len(got)} rows equal"
     got_set, want_set = set(got), set(want)

@@ -33,4 +33,4 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """A real calendar date written exactly as yyyy-MM-dd, or null."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))

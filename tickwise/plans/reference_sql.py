@@ -24,6 +24,7 @@ GROUPS = {
         "rule_evaluations", "alert_states", "replay_alerts", "replay_alerts_cooldown",
         "alert_notifications",
     ],
+    "bars": ["bar_line_parse", "latest_bars", "seed_ticks", "seed_tick_file", "tick_budget"],
 }
 
 
