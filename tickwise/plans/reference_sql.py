@@ -25,6 +25,7 @@ GROUPS = {
         "alert_notifications",
     ],
     "bars": ["bar_line_parse", "latest_bars", "seed_ticks", "seed_tick_file", "tick_budget"],
+    "ingest": ["listing_symbols", "symbol_directory", "alpha_symbols", "symbol_chunks", "backfill_requests"],
 }
 
 

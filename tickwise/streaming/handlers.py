@@ -1,0 +1,229 @@
+"""Keyed state handlers of the alert stream.
+
+Both stages receive the rows of one key for a micro-batch and process them
+in ``batch_id`` order, so a micro-batch may carry several whole batches.
+
+Stage 1, keyed by symbol: keeps the symbol's current quote and the portfolio
+legs on it. Per batch, in order: ticks update the quote; new legs register
+(first batch of a (portfolio, symbol) pair wins, its quantities summed) and
+are priced at the current quote, or wait for the first one; every priced leg
+gets the new price when the symbol ticked. Rules pass through unchanged.
+
+Stage 2, keyed by instrument (a symbol or a portfolio): keeps the rule map
+and, for a portfolio, the current price of each leg. Per batch, in order:
+leg prices update, new rules register (first definition per rule id wins),
+then the portfolio observation (value = sum of quantity x price, exact to 6
+decimals) and the symbol's quote are evaluated against the registered rules.
+A rule fires on a false -> true transition; with the cooldown on, an active
+rule is skipped until its delay has passed since it fired, and a portfolio is
+treated as observed in every batch, quiet ones included.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
+
+BATCH_MS = 2000
+_SIX_PLACES = Decimal("0.000001")
+
+# Wide row shared by the stage inputs and outputs; unused fields are null.
+EVENT_SCHEMA = (
+    "key string, kind string, batch_id bigint, file string, line_no int, leg int, "
+    "seq bigint, price double, volume bigint, portfolio string, symbol string, quantity bigint, "
+    "alert_id bigint, email string, delay_ms bigint, op string, field string, threshold double"
+)
+EVENT_COLUMNS = [c.strip().split(" ")[0] for c in EVENT_SCHEMA.split(",")]
+
+SYMBOL_STATE_SCHEMA = "quote_batch bigint, quote_seq bigint, quote_price double, quote_volume bigint, legs string"
+INSTRUMENT_STATE_SCHEMA = "last_batch bigint, legs string, rules string"
+
+FIRED_SCHEMA = (
+    "batch_id bigint, alert_id bigint, email string, symbol string, active boolean, delay_ms bigint, "
+    "last_triggered_ms bigint, op string, field string, threshold double"
+)
+FIRED_COLUMNS = [c.strip().split(" ")[0] for c in FIRED_SCHEMA.split(",")]
+
+
+def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame(columns=EVENT_COLUMNS)
+    return pd.concat(frames, ignore_index=True)
+
+
+_INTEGER_COLUMNS = {c.strip().split(" ")[0] for c in EVENT_SCHEMA.split(",") if c.strip().split(" ")[1] in ("bigint", "int")}
+
+
+def _event(**values) -> dict:
+    # Unused integer fields hold 0 so that integer columns never contain nulls
+    # (a nullable integer column would reach pandas as float64).
+    row = {c: (0 if c in _INTEGER_COLUMNS else None) for c in EVENT_COLUMNS}
+    row.update(values)
+    return row
+
+
+def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=columns)
+
+
+def _check_integers(rows: pd.DataFrame) -> None:
+    for column in ("seq", "volume", "quantity", "alert_id", "delay_ms"):
+        if column in rows and rows[column].dtype.kind == "f":
+            raise TypeError(f"integer column {column} arrived as floating point")
+
+
+def symbol_stage(key, pdfs, state):
+    """Stage 1: quotes and legs of one symbol; emits quotes, leg prices and rules."""
+    symbol = key[0]
+    rows = _rows(pdfs)
+    _check_integers(rows)
+    quote = None
+    legs: dict[str, list] = {}
+    if state.exists:
+        qb, qs, qp, qv, legs_json = state.get
+        if qb is not None:
+            quote = (int(qb), int(qs), float(qp), None if pd.isna(qv) else int(qv))
+        legs = {leg["portfolio"]: [leg["registered_batch"], leg["quantity"], leg["priced"]] for leg in json.loads(legs_json)}
+    out: list[dict] = []
+    for batch_id, batch in rows.groupby("batch_id", sort=True):
+        b = int(batch_id)
+        ticks = batch[batch["kind"] == "tick"]
+        ticked = len(ticks) > 0
+        if ticked:
+            best = ticks.sort_values(["seq", "price", "volume"], kind="mergesort").iloc[0]
+            quote = (b, int(best["seq"]), float(best["price"]), int(best["volume"]))
+            out.append(_event(key=symbol, kind="quote", batch_id=b, seq=quote[1], price=quote[2], volume=quote[3], symbol=symbol))
+        new_legs = batch[batch["kind"] == "leg"].drop_duplicates(["file", "line_no", "leg"])
+        for portfolio, group in new_legs.groupby("portfolio", sort=True):
+            if portfolio not in legs:
+                legs[portfolio] = [b, int(group["quantity"].sum()), False]
+        if quote is not None:
+            for portfolio in sorted(legs):
+                leg = legs[portfolio]
+                if ticked or not leg[2]:
+                    leg[2] = True
+                    out.append(
+                        _event(key=portfolio, kind="leg_price", batch_id=b, portfolio=portfolio, symbol=symbol,
+                               quantity=leg[1], price=quote[2])
+                    )
+        for rule in batch[batch["kind"] == "rule"].itertuples(index=False):
+            out.append(
+                _event(key=symbol, kind="rule", batch_id=b, symbol=symbol, alert_id=int(rule.alert_id), email=rule.email,
+                       delay_ms=int(rule.delay_ms), op=rule.op, field=rule.field, threshold=float(rule.threshold))
+            )
+    legs_json = json.dumps(
+        [{"portfolio": p, "registered_batch": v[0], "quantity": v[1], "priced": v[2]} for p, v in sorted(legs.items())]
+    )
+    if quote is None:
+        state.update((None, None, None, None, legs_json))
+    else:
+        state.update((quote[0], quote[1], quote[2], quote[3], legs_json))
+    yield _frame(out, EVENT_COLUMNS)
+
+
+def _matches(field, op, threshold, price, volume) -> bool:
+    if field == "P" and op == ">":
+        return price > threshold
+    if field == "P" and op == "<":
+        return price < threshold
+    if field == "V" and op == ">":
+        return volume > threshold
+    if field == "V" and op == "<":
+        return volume < threshold
+    return False
+
+
+def _portfolio_value(legs: dict) -> float | None:
+    priced = [(q, p) for q, p in legs.values() if p is not None]
+    if not priced:
+        return None
+    total = sum(Decimal(q) * Decimal(repr(p)).quantize(_SIX_PLACES, rounding=ROUND_HALF_UP) for q, p in priced)
+    return float(total)
+
+
+def instrument_stage(cooldown: bool):
+    """Stage 2 factory: rule registry, portfolio valuation and alert state of one instrument."""
+
+    def evaluate(rules: dict, b: int, price: float, volume: int, instrument: str, out: list):
+        t = b * BATCH_MS
+        for alert_id in sorted(rules):
+            r = rules[alert_id]
+            if r["registered_batch"] > b:
+                continue
+            if cooldown and r["active"] and t - r["last_ms"] <= r["delay_ms"]:
+                continue
+            hit = _matches(r["field"], r["op"], r["threshold"], price, volume)
+            if hit and not r["active"]:
+                r["last_ms"] = t
+                out.append(
+                    {"batch_id": b, "alert_id": alert_id, "email": r["email"], "symbol": instrument, "active": True,
+                     "delay_ms": r["delay_ms"], "last_triggered_ms": t, "op": r["op"], "field": r["field"],
+                     "threshold": r["threshold"]}
+                )
+            r["active"] = hit
+            r["hit"] = hit
+
+    def quiet_batches(rules: dict, first: int, last: int, value: float):
+        """Batches first..last observed at an unchanged portfolio value (cooldown only).
+
+        A quiet batch never fires: the value, and so the match, is the one
+        last evaluated. It can only end a cooldown and re-arm the rule, which
+        the last quiet batch decides.
+        """
+        if last < first:
+            return
+        t = last * BATCH_MS
+        for r in rules.values():
+            if r["registered_batch"] > last:
+                continue
+            if r["active"] and t - r["last_ms"] > r["delay_ms"]:
+                r["active"] = _matches(r["field"], r["op"], r["threshold"], value, 1)
+
+    def handler(key, pdfs, state):
+        instrument = key[0]
+        rows = _rows(pdfs)
+        _check_integers(rows)
+        last_batch, legs, rules = None, {}, {}
+        if state.exists:
+            lb, legs_json, rules_json = state.get
+            last_batch = None if lb is None or pd.isna(lb) else int(lb)
+            legs = {leg["symbol"]: (leg["quantity"], leg["price"]) for leg in json.loads(legs_json)}
+            rules = {int(r["alert_id"]): r for r in json.loads(rules_json)}
+        out: list[dict] = []
+        for batch_id, batch in rows.groupby("batch_id", sort=True):
+            b = int(batch_id)
+            value_before = _portfolio_value(legs)
+            if cooldown and value_before is not None and last_batch is not None:
+                quiet_batches(rules, last_batch + 1, b - 1, value_before)
+            for leg in batch[batch["kind"] == "leg_price"].itertuples(index=False):
+                legs[leg.symbol] = (int(leg.quantity), float(leg.price))
+            new_rules = batch[batch["kind"] == "rule"].sort_values(
+                ["alert_id", "email", "delay_ms", "op", "field", "threshold"], kind="mergesort"
+            )
+            for r in new_rules.drop_duplicates(["alert_id"]).itertuples(index=False):
+                aid = int(r.alert_id)
+                if aid not in rules:
+                    rules[aid] = {"alert_id": aid, "registered_batch": b, "email": r.email, "delay_ms": int(r.delay_ms),
+                                  "op": r.op, "field": r.field, "threshold": float(r.threshold), "active": False,
+                                  "last_ms": None, "hit": None}
+            value = _portfolio_value(legs)
+            if value is not None:
+                evaluate(rules, b, value, 1, instrument, out)
+            for q in batch[batch["kind"] == "quote"].itertuples(index=False):
+                evaluate(rules, b, float(q.price), int(q.volume), instrument, out)
+            if value is not None:
+                last_batch = b
+        state.update(
+            (
+                last_batch,
+                json.dumps([{"symbol": s, "quantity": q, "price": p} for s, (q, p) in sorted(legs.items())]),
+                json.dumps([rules[a] for a in sorted(rules)]),
+            )
+        )
+        yield _frame(out, FIRED_COLUMNS)
+
+    return handler
