@@ -25,10 +25,13 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Finite double, or null. Spaces around the number are ignored."""
+    """Finite double, or null. Spaces around the number are ignored.
+
+    Only an exponent can overflow a double; a value that does is null.
+    """
     trimmed = F.trim(text)
-    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    value = trimmed.try_cast("double")
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf"))))
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -22,19 +22,21 @@ def decode_bars(lines: DataFrame) -> DataFrame:
     Fields past the eighth are ignored.
     """
     f = F.split(F.col("line"), ",", -1)
-    decoded = lines.select(
-        "file",
-        F.col("line_no").cast("bigint").alias("line_no"),
-        "line",
-        F.get(f, 0).alias("symbol"),
-        parse_iso_date(F.get(f, 1)).alias("date"),
-        parse_decimal(F.get(f, 2)).alias("open"),
-        parse_decimal(F.get(f, 3)).alias("high"),
-        parse_decimal(F.get(f, 4)).alias("low"),
-        parse_decimal(F.get(f, 5)).alias("close"),
-        parse_integer(F.get(f, 6)).alias("volume"),
-        parse_decimal(F.get(f, 7)).alias("adj_close"),
+    split = lines.select("file", F.col("line_no").cast("bigint").alias("line_no"), "line", f.alias("_f"))
+    g = F.col("_f")
+    record = F.struct(
+        F.get(g, 0).alias("symbol"),
+        parse_iso_date(F.get(g, 1)).alias("date"),
+        parse_decimal(F.get(g, 2)).alias("open"),
+        parse_decimal(F.get(g, 3)).alias("high"),
+        parse_decimal(F.get(g, 4)).alias("low"),
+        parse_decimal(F.get(g, 5)).alias("close"),
+        parse_integer(F.get(g, 6)).alias("volume"),
+        parse_decimal(F.get(g, 7)).alias("adj_close"),
     )
+    # One generated record per line: filters on its fields stay above the
+    # generator, so each line is parsed once.
+    decoded = split.select("file", "line_no", "line", F.inline(F.array(record)))
     accepted = F.coalesce(F.col("symbol") != F.lit(""), F.lit(False)) & F.col("date").isNotNull()
     return decoded.withColumn("accepted", accepted)
 

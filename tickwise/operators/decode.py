@@ -22,23 +22,47 @@ def _fields(line: Column, sep: str = ",") -> Column:
     return F.split(line, sep, -1)
 
 
+def _split_fields(lines: DataFrame, count: int, sep: str = ",") -> DataFrame:
+    """Split each line once and expose its first ``count`` fields as ``_f0 .. _f{count-1}``.
+
+    The split and the fields are separate projections so that each is
+    computed once per line, however many checks read a field.
+    """
+    split = lines.withColumn("_fields", _fields(F.col("line"), sep))
+    return split.select(
+        *lines.columns,
+        F.size("_fields").alias("_n"),
+        *[F.get(F.col("_fields"), i).alias(f"_f{i}") for i in range(count)],
+    )
+
+
+def _as_record(df: DataFrame, keep: list[str], parsed: dict[str, Column]) -> DataFrame:
+    """Emit the parsed columns as one generated record per row.
+
+    Later filters on the parsed columns (accepted / rejected) then stay above
+    the generator instead of being pushed down with the parsing inlined into
+    them, so every line is parsed exactly once.
+    """
+    record = F.struct(*[expr.alias(name) for name, expr in parsed.items()])
+    return df.select(*keep, F.inline(F.array(record)))
+
+
 def decode_ticks(lines: DataFrame) -> DataFrame:
     """``seq,symbol,price,volume`` -> typed columns plus an ``accepted`` flag.
 
     Fields past the fourth are ignored; the symbol is kept exactly as written.
     """
-    f = _fields(F.col("line"))
-    decoded = lines.select(
-        "file",
-        "line_no",
-        "arrived_at",
-        "batch_id",
-        "line",
-        parse_integer(F.get(f, 0)).alias("seq"),
-        F.get(f, 1).alias("symbol"),
-        parse_decimal(F.get(f, 2)).alias("price"),
-        parse_integer(F.get(f, 3)).alias("volume"),
-        (F.size(f) >= 4).alias("_wide_enough"),
+    fields = _split_fields(lines, 4)
+    decoded = _as_record(
+        fields,
+        ["file", "line_no", "arrived_at", "batch_id", "line"],
+        {
+            "seq": parse_integer(F.col("_f0")),
+            "symbol": F.col("_f1"),
+            "price": parse_decimal(F.col("_f2")),
+            "volume": parse_integer(F.col("_f3")),
+            "_wide_enough": F.col("_n") >= 4,
+        },
     )
     accepted = (
         F.col("_wide_enough") & F.col("seq").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull()
@@ -52,21 +76,20 @@ def decode_rules(lines: DataFrame) -> DataFrame:
     Text fields are kept exactly as written; unsupported operators and fields
     are accepted here and simply never match.
     """
-    f = _fields(F.col("line"))
-    decoded = lines.select(
-        "file",
-        "line_no",
-        "arrived_at",
-        "batch_id",
-        "line",
-        parse_integer(F.get(f, 0)).alias("alert_id"),
-        F.get(f, 1).alias("email"),
-        F.get(f, 2).alias("symbol"),
-        parse_integer(F.get(f, 3)).alias("delay_ms"),
-        F.get(f, 4).alias("op"),
-        F.get(f, 5).alias("field"),
-        parse_decimal(F.get(f, 6)).alias("threshold"),
-        (F.size(f) >= 7).alias("_wide_enough"),
+    fields = _split_fields(lines, 7)
+    decoded = _as_record(
+        fields,
+        ["file", "line_no", "arrived_at", "batch_id", "line"],
+        {
+            "alert_id": parse_integer(F.col("_f0")),
+            "email": F.col("_f1"),
+            "symbol": F.col("_f2"),
+            "delay_ms": parse_integer(F.col("_f3")),
+            "op": F.col("_f4"),
+            "field": F.col("_f5"),
+            "threshold": parse_decimal(F.col("_f6")),
+            "_wide_enough": F.col("_n") >= 7,
+        },
     )
     accepted = (
         F.col("_wide_enough")
@@ -85,7 +108,8 @@ def decode_portfolios(lines: DataFrame) -> DataFrame:
     with no legs.
     """
     f = _fields(F.col("line"))
-    raw_legs = F.filter(F.slice(f, 2, F.greatest(F.size(f) - 1, F.lit(0))), lambda x: x != F.lit(""))
+    fields = F.col("_fields")
+    raw_legs = F.filter(F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))), lambda x: x != F.lit(""))
     legs = F.transform(
         raw_legs,
         lambda x: F.struct(
@@ -93,11 +117,17 @@ def decode_portfolios(lines: DataFrame) -> DataFrame:
             parse_integer(F.get(F.split(x, ":", -1), 1)).alias("quantity"),
         ),
     )
-    decoded = lines.select(
-        "file", "line_no", "arrived_at", "batch_id", "line", F.get(f, 0).alias("portfolio"), legs.alias("legs")
+    split = lines.withColumn("_fields", f)
+    parsed = split.select(*lines.columns, F.get(F.col("_fields"), 0).alias("portfolio"), legs.alias("legs"))
+    return _as_record(
+        parsed,
+        ["file", "line_no", "arrived_at", "batch_id", "line"],
+        {
+            "portfolio": F.col("portfolio"),
+            "legs": F.col("legs"),
+            "accepted": F.forall(F.col("legs"), lambda leg: leg["quantity"].isNotNull()),
+        },
     )
-    accepted = F.forall(F.col("legs"), lambda leg: leg["quantity"].isNotNull())
-    return decoded.withColumn("accepted", accepted)
 
 
 def accepted_ticks(decoded: DataFrame) -> DataFrame:

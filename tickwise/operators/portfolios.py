@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Prices enter sums rounded to 6 decimals and are added as exact decimals, so
-# the total does not depend on summation order.
-PRICE_DECIMAL = "decimal(18,6)"
+# Prices enter sums rounded to 6 decimals (as integer millionths) and are added
+# exactly, so the total does not depend on summation order.
+MICROS_PER_UNIT = 1_000_000
 
 
 def admitted_pairs(holdings: DataFrame) -> DataFrame:
@@ -100,12 +100,18 @@ def leg_prices_by_batch(
         "quantity",
         F.explode(F.sequence(F.col("priced_batch"), last_batch)).alias("batch_id"),
     )
-    return expanded.join(prices.select("symbol", "batch_id", "price"), ["symbol", "batch_id"]).select(
-        "portfolio", "symbol", "batch_id", "quantity", "price"
+    return expanded.join(prices.select("symbol", "batch_id", "price", "price_micros"), ["symbol", "batch_id"]).select(
+        "portfolio", "symbol", "batch_id", "quantity", "price", "price_micros"
     )
 
 
 def portfolio_values(leg_prices: DataFrame) -> DataFrame:
-    """Sum of quantity x price per portfolio and batch, in exact decimal arithmetic."""
-    amount = F.col("quantity").cast("decimal(20,0)") * F.col("price").cast(PRICE_DECIMAL)
-    return leg_prices.groupBy("portfolio", "batch_id").agg(F.sum(amount).cast("double").alias("value"))
+    """Sum of quantity x price per portfolio and batch, exact to the millionth.
+
+    Each leg contributes ``quantity * price_micros`` as a 64-bit integer (ANSI
+    arithmetic fails loudly on overflow rather than wrapping); only the final
+    sum is scaled back, through an exact decimal, to a double.
+    """
+    total = F.sum(F.col("quantity") * F.col("price_micros"))
+    value = (total.cast("decimal(38,0)") / F.lit(MICROS_PER_UNIT)).cast("double")
+    return leg_prices.groupBy("portfolio", "batch_id").agg(value.alias("value"))

@@ -66,9 +66,19 @@ def prices_by_batch(quotes: DataFrame, last_batch: Column) -> DataFrame:
         "seq",
         "price",
         "volume",
+        price_micros(F.col("price")).alias("price_micros"),
     )
 
 
+def price_micros(price: Column) -> Column:
+    """The price rounded half-up to 6 decimals, as an integer count of millionths.
+
+    Computed once per quote so that sums over holdings run on exact 64-bit
+    integers instead of wide decimals.
+    """
+    return (price.cast("decimal(18,6)") * F.lit(1_000_000)).cast("bigint")
+
+
 def first_quote_batches(quotes: DataFrame) -> DataFrame:
     """The first batch in which each symbol had a quote."""
     return quotes.groupBy("symbol").agg(F.min("batch_id").alias("first_quote_batch"))

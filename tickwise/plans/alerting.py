@@ -13,7 +13,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import alerts, decode, portfolios, quotes, rules
+from tickwise.operators import alerts, decode, portfolios, quotes, rule_ids, rules
+from tickwise.sources.text import write_single_file
+from tickwise.tables import read_table
 from tickwise.sources.lines import (
     PORTFOLIO_LINES,
     RULE_LINES,
@@ -208,7 +210,7 @@ def registration_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leg_prices_by_batch(spark: SparkSession, root: str) -> DataFrame:
-    return AlertReplay(spark, root).leg_prices()
+    return AlertReplay(spark, root).leg_prices().drop("price_micros")
 
 
 def portfolio_values(spark: SparkSession, root: str) -> DataFrame:
@@ -249,3 +251,25 @@ def replay_alerts_cooldown(spark: SparkSession, root: str) -> DataFrame:
 def alert_notifications(spark: SparkSession, root: str) -> DataFrame:
     """One outbox message per fired alert."""
     return alerts.notifications(AlertReplay(spark, root).fired)
+
+
+# ---------------------------------------------------------------- rule submissions
+
+
+def rule_id_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Newly submitted rules numbered after the last issued id, as rule lines."""
+    r = AlertReplay(spark, root)
+    existing = decode.accepted_rules(r.decoded_rules)
+    return rule_ids.assign_rule_ids(read_table(spark, root, "rule_submissions"), existing)
+
+
+def publish_rule_file(numbered: DataFrame, rule_folder: str, file_name: str) -> str:
+    """Publish numbered rule lines as one new file in the watched rule folder.
+
+    The file is staged and renamed into place, so the rule stream never reads
+    it half written. The next numbering run reads the folder again and
+    continues after the ids published here.
+    """
+    target = f"{rule_folder.rstrip('/')}/{file_name}"
+    write_single_file(numbered.select(F.col("line").alias("value")), target)
+    return target
