@@ -33,6 +33,11 @@ def _kind_order():
     return F.when(F.col("kind") == "portfolio", F.lit(0)).otherwise(F.lit(1))
 
 
+def fired_from_edges(edges: DataFrame) -> DataFrame:
+    """Fired alerts from :func:`tickwise.operators.rules.rising_edges`."""
+    return fired_alerts(edges.withColumn("fired", F.lit(True)))
+
+
 def _rule_window(columns):
     # Evaluations from the salted join are clustered by (symbol, salt); the salt
     # is a function of alert_id, so keying the window on it as well keeps that
@@ -107,14 +112,16 @@ def _cooldown_chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf[pd.Series(keep, index=pdf.index, dtype=bool)]
 
 
-def fired_alerts_with_cooldown(states: DataFrame) -> DataFrame:
+def fired_alerts_with_cooldown(edges: DataFrame) -> DataFrame:
     """Firings when an active rule is not re-evaluated until ``delay_ms`` has passed since it fired.
 
-    Only rising edges can fire, so the sequential part runs over edges alone:
-    they are clustered by rule, sorted by batch within each partition (a
-    spillable sort) and scanned once in Arrow batches.
+    ``edges`` are the rule's rising edges with the batch of the evaluation
+    before each (``prev_batch``), e.g. from ``rising_edges``. Only rising
+    edges can fire, so the sequential part runs over edges alone: they are
+    clustered by rule, sorted by batch within each partition (a spillable
+    sort) and scanned once in Arrow batches.
     """
-    edges = states.filter("fired").select(
+    edges = edges.select(
         "symbol", "alert_id", "batch_id", "kind_order", "prev_batch", "delay_ms", "email", "op", "field", "threshold"
     )
     ordered = edges.repartition("symbol", "alert_id").sortWithinPartitions("symbol", "alert_id", "batch_id", "kind_order")

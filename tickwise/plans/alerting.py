@@ -117,13 +117,17 @@ class AlertReplay:
     def states(self) -> DataFrame:
         return alerts.alert_states(self.evaluations)
 
+    @cached_property
+    def edges(self) -> DataFrame:
+        return rules.rising_edges(self.registry, self.observations)
+
     @cached_property
     def fired(self) -> DataFrame:
-        return alerts.fired_alerts(self.states)
+        return alerts.fired_from_edges(self.edges)
 
     @cached_property
     def fired_with_cooldown(self) -> DataFrame:
-        return alerts.fired_alerts_with_cooldown(self.states)
+        return alerts.fired_alerts_with_cooldown(self.edges.withColumn("kind_order", rules.kind_order()))
 
 
 # ---------------------------------------------------------------- decoding jobs
