@@ -14,11 +14,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from tickwise.operators.quotes import price_micros
 
 # Prices enter sums rounded to 6 decimals (as integer millionths) and are added
 # exactly, so the total does not depend on summation order.
 MICROS_PER_UNIT = 1_000_000
 
+# Legs of one symbol are spread over this many join partitions (keyed by a
+# hash of the portfolio), so a symbol held by a large share of all
+# portfolios is not repriced in one task.
+DEFAULT_LEG_SALTS = 32
+
 
 def admitted_pairs(holdings: DataFrame) -> DataFrame:
     """One row per (portfolio, symbol): ``registered_batch`` and the summed quantity of that batch.
@@ -115,3 +123,66 @@ def portfolio_values(leg_prices: DataFrame) -> DataFrame:
     total = F.sum(F.col("quantity") * F.col("price_micros"))
     value = (total.cast("decimal(38,0)") / F.lit(MICROS_PER_UNIT)).cast("double")
     return leg_prices.groupBy("portfolio", "batch_id").agg(value.alias("value"))
+
+
+def _micros_to_value(total: Column) -> Column:
+    return (total.cast("decimal(38,0)") / F.lit(MICROS_PER_UNIT)).cast("double")
+
+
+def portfolio_values_from_changes(
+    registrations: DataFrame,
+    quotes: DataFrame,
+    prices: DataFrame,
+    last_batch: Column,
+    unpriced: str = "defer",
+    salts: int = DEFAULT_LEG_SALTS,
+) -> DataFrame:
+    """Every portfolio's value in every batch from its first priced batch to ``last_batch``.
+
+    Equal to summing ``quantity x price`` over :func:`leg_prices_by_batch`,
+    but computed from price changes: a priced leg contributes
+    ``quantity x price`` at its priced batch and ``quantity x (new - old price)``
+    at each later quote of its symbol. A running sum per portfolio, carried
+    through batches without changes, gives the value. Work grows with legs x
+    quote changes instead of legs x batches, and everything is exact integer
+    arithmetic on millionths.
+    """
+    if unpriced not in ("defer", "drop"):
+        raise ValueError(f"unpriced must be 'defer' or 'drop', not {unpriced!r}")
+    legs = registrations.filter(F.col("priced_batch").isNotNull())
+    if unpriced == "drop":
+        legs = legs.filter(F.col("registration_price").isNotNull())
+    legs = legs.select("portfolio", "symbol", "quantity", "priced_batch").withColumn(
+        "salt", F.pmod(F.xxhash64("portfolio"), F.lit(salts)).cast("int")
+    )
+
+    # Opening contribution: the price carried at the priced batch.
+    opening = legs.join(
+        prices.select("symbol", F.col("batch_id").alias("priced_batch"), "price_micros"), ["symbol", "priced_batch"]
+    ).select("portfolio", F.col("priced_batch").alias("batch_id"), (F.col("quantity") * F.col("price_micros")).alias("delta"))
+
+    # Later contributions: each quote's change against the symbol's previous quote.
+    per_symbol = Window.partitionBy("symbol").orderBy("batch_id")
+    changes = (
+        quotes.select("symbol", "batch_id", price_micros(F.col("price")).alias("micros"))
+        .withColumn("change", F.col("micros") - F.lag("micros").over(per_symbol))
+        .filter(F.col("change").isNotNull() & (F.col("change") != 0))
+    )
+    used = legs.select("symbol", "salt").distinct()
+    fanned = changes.join(used, "symbol")
+    moves = (
+        legs.join(fanned, ["symbol", "salt"])
+        .filter(F.col("batch_id") > F.col("priced_batch"))
+        .select("portfolio", "batch_id", (F.col("quantity") * F.col("change")).alias("delta"))
+    )
+
+    per_batch = opening.unionByName(moves).groupBy("portfolio", "batch_id").agg(F.sum("delta").alias("delta"))
+    per_portfolio = Window.partitionBy("portfolio").orderBy("batch_id")
+    running = per_batch.withColumn(
+        "total", F.sum("delta").over(per_portfolio.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn("valid_to", F.coalesce(F.lead("batch_id").over(per_portfolio) - 1, last_batch))
+    return running.select(
+        "portfolio",
+        F.explode(F.sequence(F.col("batch_id"), F.col("valid_to"))).alias("batch_id"),
+        _micros_to_value(F.col("total")).alias("value"),
+    )

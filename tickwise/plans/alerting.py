@@ -102,7 +102,9 @@ class AlertReplay:
         return portfolios.leg_prices_by_batch(self.registrations, self.prices, self.last_batch, unpriced)
 
     def portfolio_values(self, unpriced: str = "defer") -> DataFrame:
-        return portfolios.portfolio_values(self.leg_prices(unpriced))
+        return portfolios.portfolio_values_from_changes(
+            self.registrations, self.quotes, self.prices, self.last_batch, unpriced
+        )
 
     # Alerts.
     @cached_property
