@@ -76,6 +76,18 @@ def _check_integers(rows: pd.DataFrame) -> None:
             raise TypeError(f"integer column {column} arrived as floating point")
 
 
+def _records(rows: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    """The rows as plain tuples sorted by batch (then by the given columns' order of appearance)."""
+    if rows.empty:
+        return []
+    rows = rows.sort_values("batch_id", kind="mergesort")
+    return list(zip(*[rows[c].tolist() for c in columns]))
+
+
+_STAGE1_COLUMNS = ["batch_id", "kind", "file", "line_no", "leg", "seq", "price", "volume", "portfolio", "quantity",
+                   "alert_id", "email", "delay_ms", "op", "field", "threshold"]
+
+
 def symbol_stage(key, pdfs, state):
     """Stage 1: quotes and legs of one symbol; emits quotes, leg prices and rules."""
     symbol = key[0]
@@ -85,22 +97,33 @@ def symbol_stage(key, pdfs, state):
     legs: dict[str, list] = {}
     if state.exists:
         qb, qs, qp, qv, legs_json = state.get
-        if qb is not None:
-            quote = (int(qb), int(qs), float(qp), None if pd.isna(qv) else int(qv))
+        if qb is not None and not pd.isna(qb):
+            quote = (int(qb), int(qs), float(qp), int(qv))
         legs = {leg["portfolio"]: [leg["registered_batch"], leg["quantity"], leg["priced"]] for leg in json.loads(legs_json)}
     out: list[dict] = []
-    for batch_id, batch in rows.groupby("batch_id", sort=True):
-        b = int(batch_id)
-        ticks = batch[batch["kind"] == "tick"]
-        ticked = len(ticks) > 0
+    records = _records(rows, _STAGE1_COLUMNS)
+    i = 0
+    while i < len(records):
+        b = int(records[i][0])
+        j = i
+        while j < len(records) and records[j][0] == b:
+            j += 1
+        batch = records[i:j]
+        i = j
+        ticks = [(r[5], r[6], r[7]) for r in batch if r[1] == "tick"]
+        ticked = bool(ticks)
         if ticked:
-            best = ticks.sort_values(["seq", "price", "volume"], kind="mergesort").iloc[0]
-            quote = (b, int(best["seq"]), float(best["price"]), int(best["volume"]))
+            seq, price, volume = min(ticks)
+            quote = (b, int(seq), float(price), int(volume))
             out.append(_event(key=symbol, kind="quote", batch_id=b, seq=quote[1], price=quote[2], volume=quote[3], symbol=symbol))
-        new_legs = batch[batch["kind"] == "leg"].drop_duplicates(["file", "line_no", "leg"])
-        for portfolio, group in new_legs.groupby("portfolio", sort=True):
+        seen, added = set(), {}
+        for r in batch:
+            if r[1] == "leg" and (r[2], r[3], r[4]) not in seen:
+                seen.add((r[2], r[3], r[4]))
+                added[r[8]] = added.get(r[8], 0) + int(r[9])
+        for portfolio, quantity in added.items():
             if portfolio not in legs:
-                legs[portfolio] = [b, int(group["quantity"].sum()), False]
+                legs[portfolio] = [b, quantity, False]
         if quote is not None:
             for portfolio in sorted(legs):
                 leg = legs[portfolio]
@@ -110,11 +133,12 @@ def symbol_stage(key, pdfs, state):
                         _event(key=portfolio, kind="leg_price", batch_id=b, portfolio=portfolio, symbol=symbol,
                                quantity=leg[1], price=quote[2])
                     )
-        for rule in batch[batch["kind"] == "rule"].itertuples(index=False):
-            out.append(
-                _event(key=symbol, kind="rule", batch_id=b, symbol=symbol, alert_id=int(rule.alert_id), email=rule.email,
-                       delay_ms=int(rule.delay_ms), op=rule.op, field=rule.field, threshold=float(rule.threshold))
-            )
+        for r in batch:
+            if r[1] == "rule":
+                out.append(
+                    _event(key=symbol, kind="rule", batch_id=b, symbol=symbol, alert_id=int(r[10]), email=r[11],
+                           delay_ms=int(r[12]), op=r[13], field=r[14], threshold=float(r[15]))
+                )
     legs_json = json.dumps(
         [{"portfolio": p, "registered_batch": v[0], "quantity": v[1], "priced": v[2]} for p, v in sorted(legs.items())]
     )
@@ -145,6 +169,10 @@ def _portfolio_value(legs: dict) -> float | None:
     return float(total)
 
 
+_STAGE2_COLUMNS = ["batch_id", "kind", "symbol", "quantity", "price", "volume", "alert_id", "email", "delay_ms", "op",
+                   "field", "threshold"]
+
+
 def instrument_stage(cooldown: bool):
     """Stage 2 factory: rule registry, portfolio valuation and alert state of one instrument."""
 
@@ -194,27 +222,35 @@ def instrument_stage(cooldown: bool):
             legs = {leg["symbol"]: (leg["quantity"], leg["price"]) for leg in json.loads(legs_json)}
             rules = {int(r["alert_id"]): r for r in json.loads(rules_json)}
         out: list[dict] = []
-        for batch_id, batch in rows.groupby("batch_id", sort=True):
-            b = int(batch_id)
+        records = _records(rows, _STAGE2_COLUMNS)
+        i = 0
+        while i < len(records):
+            b = int(records[i][0])
+            j = i
+            while j < len(records) and records[j][0] == b:
+                j += 1
+            batch = records[i:j]
+            i = j
             value_before = _portfolio_value(legs)
             if cooldown and value_before is not None and last_batch is not None:
                 quiet_batches(rules, last_batch + 1, b - 1, value_before)
-            for leg in batch[batch["kind"] == "leg_price"].itertuples(index=False):
-                legs[leg.symbol] = (int(leg.quantity), float(leg.price))
-            new_rules = batch[batch["kind"] == "rule"].sort_values(
-                ["alert_id", "email", "delay_ms", "op", "field", "threshold"], kind="mergesort"
+            for r in batch:
+                if r[1] == "leg_price":
+                    legs[r[2]] = (int(r[3]), float(r[4]))
+            candidates = sorted(
+                (int(r[6]), r[7], int(r[8]), r[9], r[10], float(r[11])) for r in batch if r[1] == "rule"
             )
-            for r in new_rules.drop_duplicates(["alert_id"]).itertuples(index=False):
-                aid = int(r.alert_id)
+            for aid, email, delay, op, field, threshold in candidates:
                 if aid not in rules:
-                    rules[aid] = {"alert_id": aid, "registered_batch": b, "email": r.email, "delay_ms": int(r.delay_ms),
-                                  "op": r.op, "field": r.field, "threshold": float(r.threshold), "active": False,
+                    rules[aid] = {"alert_id": aid, "registered_batch": b, "email": email, "delay_ms": delay,
+                                  "op": op, "field": field, "threshold": threshold, "active": False,
                                   "last_ms": None, "hit": None}
             value = _portfolio_value(legs)
             if value is not None:
                 evaluate(rules, b, value, 1, instrument, out)
-            for q in batch[batch["kind"] == "quote"].itertuples(index=False):
-                evaluate(rules, b, float(q.price), int(q.volume), instrument, out)
+            for r in batch:
+                if r[1] == "quote":
+                    evaluate(rules, b, float(r[4]), int(r[5]), instrument, out)
             if value is not None:
                 last_batch = b
         state.update(
