@@ -89,6 +89,7 @@ def intraday_tick_generation(
     seed: int = intraday.DEFAULT_SEED,
     start: str = "high",
     output_dir: str | None = None,
+    compression: str | None = "gzip",
 ) -> DataFrame:
     """Stored bars -> latest bars -> budget -> random walk -> numbered ticks, written as tick text.
 
@@ -101,5 +102,6 @@ def intraday_tick_generation(
     latest = bars.latest_bars(bars.accepted_bars(decoded))
     ticks = intraday.expand_bars(bars.tick_budget(latest, total_ticks).join(latest, "symbol"), seed, start)
     ticks_dir = os.path.join(out, "ticks")
-    write_lines(as_lines(ticks, bars.TICK_COLUMNS), ticks_dir)
+    # 864M default ticks are ~21 GB as plain text; gzip keeps the files several times smaller.
+    write_lines(as_lines(ticks, bars.TICK_COLUMNS), ticks_dir, compression=compression)
     return spark.read.schema("seq bigint, symbol string, price double, volume bigint").option("quote", "").csv(ticks_dir)

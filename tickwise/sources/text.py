@@ -27,12 +27,16 @@ def write_lines(
     path: str,
     partition_by: Sequence[str] = (),
     mode: str = "errorifexists",
+    compression: str | None = None,
 ) -> None:
     """Write a ``value`` column as text files, optionally one folder per partition value.
 
     With ``partition_by`` only partition values that occur get a folder.
+    ``compression`` is a Hadoop text codec name such as ``gzip``.
     """
     writer = lines.write.mode(mode)
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)

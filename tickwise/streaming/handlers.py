@@ -38,6 +38,11 @@ EVENT_SCHEMA = (
 )
 EVENT_COLUMNS = [c.strip().split(" ")[0] for c in EVENT_SCHEMA.split(",")]
 
+# Stage 1 output: the event row plus, for repricing rows, the portfolios and
+# quantities of the legs to reprice (exploded into one row per leg in Spark).
+SYMBOL_OUTPUT_SCHEMA = EVENT_SCHEMA + ", portfolios array<string>, quantities array<bigint>"
+SYMBOL_OUTPUT_COLUMNS = EVENT_COLUMNS + ["portfolios", "quantities"]
+
 SYMBOL_STATE_SCHEMA = "quote_batch bigint, quote_seq bigint, quote_price double, quote_volume bigint, legs string"
 INSTRUMENT_STATE_SCHEMA = "last_batch bigint, legs string, rules string"
 
@@ -62,10 +67,29 @@ def _event(**values) -> dict:
     # Unused integer fields hold 0 so that integer columns never contain nulls
     # (a nullable integer column would reach pandas as float64).
     row = {c: (0 if c in _INTEGER_COLUMNS else None) for c in EVENT_COLUMNS}
+    row["portfolios"], row["quantities"] = [], []
     row.update(values)
     return row
 
 
+def combine_ticks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine before the keyed shuffle: keep one tick per (symbol, batch)
+    in each partition - the one with the smallest (seq, price, volume) - and pass
+    every other row through. The stage-1 handler takes the same minimum, so the
+    result is unchanged while a heavily traded symbol ships one row per batch
+    and partition instead of all its ticks."""
+    for pdf in batches:
+        ticks = pdf["kind"] == "tick"
+        if ticks.any():
+            best = (
+                pdf[ticks]
+                .sort_values(["key", "batch_id", "seq", "price", "volume"], kind="mergesort")
+                .drop_duplicates(["key", "batch_id"])
+            )
+            pdf = pd.concat([best, pdf[~ticks]], ignore_index=True)
+        yield pdf
+
+
 def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=columns)
 
@@ -125,14 +149,19 @@ def symbol_stage(key, pdfs, state):
             if portfolio not in legs:
                 legs[portfolio] = [b, quantity, False]
         if quote is not None:
+            names, quantities = [], []
             for portfolio in sorted(legs):
                 leg = legs[portfolio]
                 if ticked or not leg[2]:
                     leg[2] = True
-                    out.append(
-                        _event(key=portfolio, kind="leg_price", batch_id=b, portfolio=portfolio, symbol=symbol,
-                               quantity=leg[1], price=quote[2])
-                    )
+                    names.append(portfolio)
+                    quantities.append(leg[1])
+            if names:
+                # One row for all legs repriced in this batch; Spark fans it out per leg.
+                out.append(
+                    _event(key=symbol, kind="leg_prices", batch_id=b, symbol=symbol, price=quote[2],
+                           portfolios=names, quantities=quantities)
+                )
         for r in batch:
             if r[1] == "rule":
                 out.append(
@@ -146,7 +175,7 @@ def symbol_stage(key, pdfs, state):
         state.update((None, None, None, None, legs_json))
     else:
         state.update((quote[0], quote[1], quote[2], quote[3], legs_json))
-    yield _frame(out, EVENT_COLUMNS)
+    yield _frame(out, SYMBOL_OUTPUT_COLUMNS)
 
 
 def _matches(field, op, threshold, price, volume) -> bool:
