@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew
@@ -39,6 +41,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf_path:
         sc.setCheckpointDir(conf_path)
         return sc.getCheckpointDir() or conf_path
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared folder; a scratch folder on
+        # this machine is then as durable as the session itself.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-ckpt-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; configure a shared folder for reliable checkpoints"
     )
