@@ -38,13 +38,19 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
-def build_query(group: str, name: str) -> str:
+def build_query_from_text(group: str, text: str) -> str:
+    """A final statement (optionally preceded by its own common table expressions)
+    on top of the shared definitions of ``group``."""
     common = _strip_comments(_read(f"_{group}_common.sql"))
-    body = _strip_comments(_read(f"{name}.sql"))
+    body = _strip_comments(text.strip())
     if re.match(r"^\s*SELECT\b", body, re.IGNORECASE):
         return f"WITH RECURSIVE {common}\n{body}"
     return f"WITH RECURSIVE {common},\n{body}"
 
 
+def build_query(group: str, name: str) -> str:
+    return build_query_from_text(group, _read(f"{name}.sql"))
+
+
 def reference_queries() -> dict[str, str]:
     return {name: build_query(group, name) for group, names in GROUPS.items() for name in names}
