@@ -32,7 +32,7 @@ _SIX_PLACES = Decimal("0.000001")
 
 # Wide row shared by the stage inputs and outputs; unused fields are null.
 EVENT_SCHEMA = (
-    "key string, kind string, batch_id bigint, file string, line_no int, leg int, "
+    "key string, salt int, kind string, batch_id bigint, file string, line_no int, leg int, "
     "seq bigint, price double, volume bigint, portfolio string, symbol string, quantity bigint, "
     "alert_id bigint, email string, delay_ms bigint, op string, field string, threshold double"
 )
@@ -113,8 +113,13 @@ _STAGE1_COLUMNS = ["batch_id", "kind", "file", "line_no", "leg", "seq", "price",
 
 
 def symbol_stage(key, pdfs, state):
-    """Stage 1: quotes and legs of one symbol; emits quotes, leg prices and rules."""
-    symbol = key[0]
+    """Stage 1: quotes and the legs of one (symbol, salt); emits quotes, leg prices and rules.
+
+    Legs are spread over salts by portfolio and every salt sees the symbol's
+    ticks, so each salt keeps the same quote; quotes and rules are emitted by
+    salt 0 only.
+    """
+    symbol, salt = key[0], int(key[1])
     rows = _rows(pdfs)
     _check_integers(rows)
     quote = None
@@ -139,7 +144,9 @@ def symbol_stage(key, pdfs, state):
         if ticked:
             seq, price, volume = min(ticks)
             quote = (b, int(seq), float(price), int(volume))
-            out.append(_event(key=symbol, kind="quote", batch_id=b, seq=quote[1], price=quote[2], volume=quote[3], symbol=symbol))
+            if salt == 0:
+                out.append(_event(key=symbol, kind="quote", batch_id=b, seq=quote[1], price=quote[2], volume=quote[3],
+                                  symbol=symbol))
         seen, added = set(), {}
         for r in batch:
             if r[1] == "leg" and (r[2], r[3], r[4]) not in seen:
@@ -163,7 +170,7 @@ def symbol_stage(key, pdfs, state):
                            portfolios=names, quantities=quantities)
                 )
         for r in batch:
-            if r[1] == "rule":
+            if r[1] == "rule" and salt == 0:
                 out.append(
                     _event(key=symbol, kind="rule", batch_id=b, symbol=symbol, alert_id=int(r[10]), email=r[11],
                            delay_ms=int(r[12]), op=r[13], field=r[14], threshold=float(r[15]))
