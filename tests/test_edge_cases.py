@@ -127,3 +127,31 @@ def test_unpriced_leg_waits_for_first_quote(spark):
         portfolios.leg_registration_prices(pairs, prices, quotes.first_quote_batches(q)), prices, F.lit(5).cast("bigint"), "drop"
     )
     assert dropped.count() == 0
+
+
+def test_rule_ids_continue_and_publish_one_file(spark, scratch_dir):
+    import os
+
+    from tickwise.operators import rule_ids
+    from tickwise.plans.alerting import publish_rule_file
+
+    # Made-up submissions: two rules in one line, a line with a partial group, a null time.
+    submissions = spark.createDataFrame(
+        [(5, dt.datetime(2024, 1, 1, 0, 0, 2), "a@x.com,AAA,0,>,P,1,b@x.com,BBB,0,<,V,2,extra"),
+         (3, None, "c@x.com,CCC,0,>,P,3"),
+         (4, dt.datetime(2024, 1, 1, 0, 0, 1), "d@x.com,DDD")],
+        "submission_id bigint, submitted_at timestamp, line string",
+    )
+    existing = spark.createDataFrame([(41,), (7,)], "alert_id bigint")
+    numbered = rule_ids.assign_rule_ids(submissions, existing)
+    assert sorted(tuple(r) for r in numbered.collect()) == [
+        (42, 5, 0, "42,a@x.com,AAA,0,>,P,1"), (43, 5, 1, "43,b@x.com,BBB,0,<,V,2"), (44, 3, 0, "44,c@x.com,CCC,0,>,P,3")
+    ]
+    folder = os.path.join(scratch_dir, "rules")
+    os.makedirs(folder)
+    path = publish_rule_file(numbered, folder, "rules-0001.txt")
+    assert os.listdir(folder) == ["rules-0001.txt"]
+    with open(path.replace("file:", ""), encoding="utf-8") as fh:
+        assert sorted(fh.read().splitlines()) == sorted(r["line"] for r in numbered.collect())
+    empty = spark.createDataFrame([], "alert_id bigint")
+    assert rule_ids.assign_rule_ids(submissions, empty).agg({"alert_id": "min"}).collect()[0][0] == 0

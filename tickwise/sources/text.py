@@ -67,6 +67,11 @@ def write_single_file(lines: DataFrame, target_file: str) -> None:
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not publish {target_file}")
     fs.delete(staging_path, True)  # the staging folder was created above, in this call
+    # A checksumming file system moves the part file's hidden checksum along; it
+    # was written by this call too, and the published folder should hold one file.
+    _, checksum = _hadoop_fs(spark, os.path.join(parent, f".{os.path.basename(target_file.rstrip('/'))}.crc"))
+    if fs.exists(checksum):
+        fs.delete(checksum, False)
 
 
 def job_output_dir(spark: SparkSession, job: str) -> str:
