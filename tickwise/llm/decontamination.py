@@ -44,27 +44,30 @@ def item_search(items: Items, percent: int = PERCENT) -> Callable[[pa.Array], It
     """A function from texts to ``(row, place in items, shared shingles)`` of every item contained."""
     factors, signatures = _signatures(items)
 
+    def blocks(bounds: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per window size: its blocks' starts among those of the size before, their rows, and which are followed by one of the same row."""
+        rows = np.flatnonzero(np.diff(bounds))
+        count, size, out = np.diff(bounds)[rows], 1, []
+        for wanted in signatures:  # ascending powers of two
+            ahead, step = np.cumsum(count) - count, wanted // size
+            count, size = -(-count // step), wanted
+            place = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+            owner = np.repeat(rows, count)
+            out.append((wanted, np.repeat(ahead, count) + place * step, owner, np.flatnonzero(owner[1:] == owner[:-1])))
+        return out
+
     def candidates(hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
         pairs: set[tuple[int, int]] = set()
-        n = np.diff(bounds)
-        rows = np.flatnonzero(n)
+        levels = blocks(bounds)
         for k, factor in enumerate(factors):
-            least, size, count = hashes * factor, 1, n[rows]
-            owner = np.repeat(rows, count)
-            for wanted in signatures:  # ascending powers of two
-                while size < wanted:  # join two blocks of the same text at a time
-                    starts = np.cumsum(count) - count
-                    place = np.arange(len(least)) - np.repeat(starts, count)
-                    even = np.flatnonzero(place % 2 == 0)
-                    least, owner = np.minimum.reduceat(least, even), owner[even]
-                    count, size = (count + 1) // 2, size * 2
+            least = hashes * factor
+            for wanted, starts, owner, followed in levels:
+                least = np.minimum.reduceat(least, starts)
                 window = least.copy()
-                same = owner[1:] == owner[:-1]
-                window[:-1][same] = np.minimum(least[:-1], least[1:])[same]
+                window[followed] = np.minimum(least[followed], least[followed + 1])
                 minima, places = signatures[wanted][k]
-                low = np.searchsorted(minima, window, "left")
-                hit = np.flatnonzero(minima[np.minimum(low, len(minima) - 1)] == window)
-                for at in hit.tolist():
+                low = np.searchsorted(minima, window)
+                for at in np.flatnonzero(minima[np.minimum(low, len(minima) - 1)] == window).tolist():
                     i = int(low[at])
                     while i < len(minima) and minima[i] == window[at]:
                         pairs.add((int(owner[at]), int(places[i])))
