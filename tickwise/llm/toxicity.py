@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.rows import keep_rows
 
-TRAINING_DOCUMENTS = 2000  # labelled documents of either label that the machine is fitted on, at most
+TRAINING_DOCUMENTS = 1500  # labelled documents of either label that the machine is fitted on, at most
 LANDMARKS = 96
 GAP_DECAY = 0.5  # weight of a triple for each letter skipped inside it
 SPAN = 7  # letters that a triple may stretch over
@@ -151,12 +151,12 @@ def train(bags: list[list[str]], toxic: list[int], rounds: int = 4) -> ToxicityM
         bad_words = [w for w, _ in Counter(witnesses).most_common(LANDMARKS * 2 // 3)]
         others = [clean[i] for i in rng.choice(len(clean), min(len(clean), 4000), replace=False)] + hard if clean else []
         landmarks = list(dict.fromkeys(bad_words + hard[: LANDMARKS // 6] + others))[:LANDMARKS]
-        tables = [_as_weights([z], np.ones(1)) for z in landmarks]
-        gram = np.array([_kernel_sums(landmarks, t) for t in tables])
+        examples = witnesses + others
+        kernel = np.array([_kernel_sums(landmarks + examples, _as_weights([z], np.ones(1))) for z in landmarks])
+        gram = kernel[:, : len(landmarks)]
         values, vectors = np.linalg.eigh((gram + gram.T) / 2)
         root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-        examples = witnesses + others
-        near = np.array([_kernel_sums(examples, t) for t in tables]).T @ root
+        near = kernel[:, len(landmarks) :].T @ root
         w = _fit(near, np.r_[np.ones(len(witnesses)), -np.ones(len(others))])
         weights, bias = _as_weights(landmarks, root @ w[:-1]), float(w[-1])
         found = _kernel_sums(every, weights) + bias
