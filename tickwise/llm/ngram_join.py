@@ -2,9 +2,9 @@
 
 Two documents link when the Jaccard similarity of their sets of distinct word n-grams reaches the
 threshold. The join takes n-grams rare-first: of a set of ``n``, only the ``n - ceil(t * n) + 1``
-rarest can be the first that a linked pair shares, so only those are joined. Documents connected by a
-shared prefix n-gram form small neighbourhoods; there length, positional and suffix filters discard
-pairs, and each remaining pair is verified once on the full sets.
+rarest can be the first that a linked pair shares, so only those are joined. Among the documents that
+share one, length and suffix filters leave those that may be similar, which form small neighbourhoods;
+there the positional filter discards more pairs, and each remaining pair is verified once on the full sets.
 
 Copies of the same set are joined as one, and neighbourhoods beyond a size are verified block against
 block, so neither a large group of copies nor of near copies needs one task or all its pairs as rows.
@@ -26,6 +26,7 @@ from tickwise.llm.storage import written
 
 BUCKET_BITS = 20  # n-gram counts are kept for this many bits of the hash: a table of fixed size
 _PARTS = 64  # the count table is summed in so many parts
+RANGES = 128  # equal ranges of hashes whose n-grams are counted per document, for the suffix filter
 BLOCK_NGRAMS = 1_000_000  # n-grams of the documents that are verified together
 
 
@@ -61,11 +62,11 @@ def bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefixes(counts: np.ndarray, width: int, percent: int) -> Callable:
-    """Per text: set size, a 128-bit signature of the set, and its rarest n-grams."""
+    """Per text: set size, a 128-bit signature of the set, counts by hash range, and its rarest n-grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, signatures, prefixes, ends = [], [], [], [0]
+            sizes, signatures, spreads, prefixes, ends = [], [], [], [], [0]
             for hashes in row_hashes(batch.column(1), width):
                 ngrams = np.unique(hashes)
                 n = len(ngrams)
@@ -73,6 +74,8 @@ def _prefixes(counts: np.ndarray, width: int, percent: int) -> Callable:
                 signatures.append(
                     np.array([ngrams.sum(), (ngrams * (ngrams >> np.uint64(29) | np.uint64(1))).sum()]).tobytes() if n else None
                 )
+                spread = np.bincount((ngrams >> np.uint64(57)).astype(np.int64), minlength=RANGES)
+                spreads.append(np.minimum(spread, 255).astype(np.uint8).tobytes())
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 rarity = counts[(ngrams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
                 prefixes.append(ngrams[np.lexsort((ngrams, rarity))[:keep]].view(np.int64))
@@ -80,15 +83,67 @@ def _prefixes(counts: np.ndarray, width: int, percent: int) -> Callable:
             values = pa.array(np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()),
+                    batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()), pa.array(spreads, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values),
                 ],
-                ["doc", "n", "signature", "prefix"],
+                ["doc", "n", "signature", "spread", "prefix"],
             )
 
     return run
 
 
+def neighbourhoods(size: np.ndarray, spread: np.ndarray, percent: int) -> np.ndarray:
+    """A label per document, equal for those connected over pairs that may be similar by size and spread.
+
+    Two sets differ by at least the sum of differences of their counts by range; clipped counts only
+    differ less. Documents are ordered by size; those already connected aren't compared again.
+    """
+    label = np.arange(len(size))
+    for x in range(1, len(size)):
+        y = np.arange(np.searchsorted(100 * size, percent * size[x]), x)
+        y = y[label[y] != label[x]]
+        if len(y):
+            most = (size[x] + size[y] - np.abs(spread[y] - spread[x]).sum(1)) // 2
+            for other in np.unique(label[y[100 * most >= percent * (size[x] + size[y] - most)]]):
+                label[label == other] = label[x]
+    return label
+
+
+def _by_group(keys: list[str], close: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable:
+    """``close`` for each group of rows that arrive sorted by ``keys``; a group may span several frames."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, rows, done = None, [], []
+        for frame in frames:
+            for at, part in frame.groupby(keys, sort=False):
+                if at != key and rows:
+                    done.append(close(pd.concat(rows)))
+                    rows = []
+                key = at
+                rows.append(part)
+            if len(done) > 2000:
+                yield pd.concat(done)
+                done = []
+        if rows:
+            done.append(close(pd.concat(rows)))
+        if done:
+            yield pd.concat(done)
+
+    return run
+
+
+def _near(percent: int) -> Callable:
+    def close(g: pd.DataFrame) -> pd.DataFrame:
+        g = g.sort_values("n", kind="stable")
+        spread = np.frombuffer(b"".join(g["spread"]), np.uint8).reshape(len(g), RANGES).astype(np.int16)
+        label, doc = neighbourhoods(g["n"].to_numpy(), spread, percent), g["doc"].to_numpy()
+        least = np.full(len(g), np.iinfo(np.int64).max)
+        np.minimum.at(least, label, doc)
+        return pd.DataFrame({"a": doc, "b": least[label]})[doc != least[label]]
+
+    return _by_group(["posting"], close)
+
+
 def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The numbers ``start[i] .. start[i] + length[i] - 1`` for each i, one after another."""
     before = np.cumsum(length) - length
@@ -167,30 +222,12 @@ def block_links(
 
 
 def _verified(percent: int) -> Callable:
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def close(rows: list[pd.DataFrame]) -> pd.DataFrame:
-            g = pd.concat(rows)
-            sets = [np.frombuffer(x, np.uint64) for x in g["ngrams"]]
-            least, links = block_links(sets, g["doc"].to_numpy(), g["copies"].to_numpy(), g["block"].to_numpy(), percent)
-            return pd.DataFrame({"a": g["doc"].to_numpy(), "b": least, "links": links})[links > 0]
-
-        key, rows, done, held = None, [], [], 0
-        for frame in frames:  # sorted by group, which may go on in the next frame
-            for at, part in frame.groupby(["cluster", "low", "high"], sort=False):
-                if at != key and rows:
-                    done.append(close(rows))
-                    rows = []
-                key = at
-                rows.append(part)
-            if sum(map(len, done)) > 10_000:
-                yield pd.concat(done)
-                done = []
-        if rows:
-            done.append(close(rows))
-        if done:
-            yield pd.concat(done)
+    def close(g: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(x, np.uint64) for x in g["ngrams"]]
+        least, links = block_links(sets, g["doc"].to_numpy(), g["copies"].to_numpy(), g["block"].to_numpy(), percent)
+        return pd.DataFrame({"a": g["doc"].to_numpy(), "b": least, "links": links})[links > 0]
 
-    return run
+    return _by_group(["cluster", "low", "high"], close)
 
 
 def _ngram_sets(width: int) -> Callable:
@@ -217,16 +254,24 @@ def similar_documents(
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     counts = bucket_counts(texts.select("text"), width)
     sets = written(
-        texts.mapInArrow(_prefixes(counts, width, percent), "doc long, n long, signature binary, prefix array<long>"), "ngram-sets"
+        texts.mapInArrow(_prefixes(counts, width, percent), "doc long, n long, signature binary, spread binary, prefix array<long>"), "ngram-sets"
     )
     usable = sets.filter("n > 0 AND doc IS NOT NULL")
     same = usable.groupBy("n", "signature").agg(F.min("doc").alias("rep"), F.count("*").alias("copies"))
 
-    together = Window.partitionBy("ngram").orderBy("doc")
-    near = (
+    together = Window.partitionBy("ngram")  # n-grams with the same documents count once
+    postings = (
         usable.select("doc", F.explode("prefix").alias("ngram"))
-        .select(F.col("doc").alias("a"), F.first("doc").over(together).alias("b"))
-        .filter("a <> b")
+        .select("doc", F.count("*").over(together).alias("docs"), F.sum(F.shiftrightunsigned(F.xxhash64("doc"), 32)).over(together).alias("sum"))
+        .filter("docs > 1")
+        .select(F.xxhash64("docs", "sum").alias("posting"), "doc")
+        .distinct()
+    )
+    near = (
+        postings.join(usable.select("doc", "n", "spread"), "doc")
+        .repartition("posting")
+        .sortWithinPartitions("posting")
+        .mapInPandas(_near(percent), "a long, b long")
     )
     members = connected_components(near).join(same, F.col("node") == F.col("rep"))
     members = written(members.select("component", "rep", "n", "copies"), "ngram-members")
