@@ -26,7 +26,7 @@ from tickwise.llm.storage import written
 
 BUCKET_BITS = 20  # n-gram counts are kept for this many bits of the hash: a table of fixed size
 _PARTS = 64  # the count table is summed in so many parts
-RANGES = 128  # equal ranges of hashes whose n-grams are counted per document, for the suffix filter
+RANGES = 512  # equal ranges of hashes whose n-grams are counted per document, for the suffix filter
 BLOCK_NGRAMS = 1_000_000  # n-grams of the documents that are verified together
 
 
@@ -74,7 +74,7 @@ def _prefixes(counts: np.ndarray, width: int, percent: int) -> Callable:
                 signatures.append(
                     np.array([ngrams.sum(), (ngrams * (ngrams >> np.uint64(29) | np.uint64(1))).sum()]).tobytes() if n else None
                 )
-                spread = np.bincount((ngrams >> np.uint64(57)).astype(np.int64), minlength=RANGES)
+                spread = np.bincount((ngrams >> np.uint64(55)).astype(np.int64), minlength=RANGES)
                 spreads.append(np.minimum(spread, 255).astype(np.uint8).tobytes())
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 rarity = counts[(ngrams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
@@ -109,39 +109,41 @@ def neighbourhoods(size: np.ndarray, spread: np.ndarray, percent: int) -> np.nda
     return label
 
 
-def _by_group(keys: list[str], close: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable:
+def _by_group(keys: list[str], names: list[str], close: Callable[[dict[str, np.ndarray]], tuple[np.ndarray, ...]]) -> Callable:
     """``close`` for each group of rows that arrive sorted by ``keys``; a group may span several frames."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, rows, done = None, [], []
+        def closed(columns: dict[str, np.ndarray], cuts: list[int]) -> pd.DataFrame:
+            found = [close({c: v[i:j] for c, v in columns.items()}) for i, j in zip(cuts, cuts[1:])]
+            return pd.DataFrame({name: np.concatenate(x) for name, x in zip(names, zip(*found))}, columns=names)
+
+        rest = None
         for frame in frames:
-            for at, part in frame.groupby(keys, sort=False):
-                if at != key and rows:
-                    done.append(close(pd.concat(rows)))
-                    rows = []
-                key = at
-                rows.append(part)
-            if len(done) > 2000:
-                yield pd.concat(done)
-                done = []
-        if rows:
-            done.append(close(pd.concat(rows)))
-        if done:
-            yield pd.concat(done)
+            frame = frame if rest is None else pd.concat([rest, frame])
+            columns = {c: frame[c].to_numpy() for c in frame}
+            new = np.any([columns[k][1:] != columns[k][:-1] for k in keys], axis=0)
+            cuts = [0, *(np.flatnonzero(new) + 1).tolist()]
+            rest = frame.iloc[cuts[-1] :]  # may go on in the next frame
+            if len(cuts) > 1:
+                yield closed(columns, cuts)
+        if rest is not None and len(rest):
+            yield closed({c: rest[c].to_numpy() for c in rest}, [0, len(rest)])
 
     return run
 
 
 def _near(percent: int) -> Callable:
-    def close(g: pd.DataFrame) -> pd.DataFrame:
-        g = g.sort_values("n", kind="stable")
-        spread = np.frombuffer(b"".join(g["spread"]), np.uint8).reshape(len(g), RANGES).astype(np.int16)
-        label, doc = neighbourhoods(g["n"].to_numpy(), spread, percent), g["doc"].to_numpy()
-        least = np.full(len(g), np.iinfo(np.int64).max)
+    def close(g: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+        order = np.argsort(g["n"], kind="stable")
+        doc, size = g["doc"][order], g["n"][order]
+        spread = np.frombuffer(b"".join(g["spread"][order]), np.uint8).reshape(len(doc), RANGES).astype(np.int16)
+        label = neighbourhoods(size, spread, percent)
+        least = np.full(len(doc), np.iinfo(np.int64).max)
         np.minimum.at(least, label, doc)
-        return pd.DataFrame({"a": doc, "b": least[label]})[doc != least[label]]
+        linked = doc != least[label]
+        return doc[linked], least[label][linked]
 
-    return _by_group(["posting"], close)
+    return _by_group(["posting"], ["a", "b"], close)
 
 
 def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -222,12 +224,12 @@ def block_links(
 
 
 def _verified(percent: int) -> Callable:
-    def close(g: pd.DataFrame) -> pd.DataFrame:
+    def close(g: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
         sets = [np.frombuffer(x, np.uint64) for x in g["ngrams"]]
-        least, links = block_links(sets, g["doc"].to_numpy(), g["copies"].to_numpy(), g["block"].to_numpy(), percent)
-        return pd.DataFrame({"a": g["doc"].to_numpy(), "b": least, "links": links})[links > 0]
+        least, links = block_links(sets, g["doc"], g["copies"], g["block"], percent)
+        return g["doc"][links > 0], least[links > 0], links[links > 0]
 
-    return _by_group(["cluster", "low", "high"], close)
+    return _by_group(["cluster", "low", "high"], ["a", "b", "links"], close)
 
 
 def _ngram_sets(width: int) -> Callable:
