@@ -23,7 +23,7 @@ from tickwise.llm.rows import keep_rows
 
 TRAINING_DOCUMENTS = 1500  # labelled documents of either label that the machine is fitted on, at most
 LANDMARKS = 96
-GAP_DECAY = 0.5  # weight of a triple for each letter skipped inside it
+GAP_DECAY = 0.75  # weight of a triple for each letter skipped inside it
 SPAN = 7  # letters that a triple may stretch over
 _LETTERS = 97  # letters are told apart modulo this prime; the next number stands for no letter
 _WINDOW = 24  # longer words are seen through overlapping windows
@@ -169,7 +169,7 @@ def train(bags: list[list[str]], toxic: list[int], rounds: int = 4) -> ToxicityM
     good, bad = np.sort(worst[~label]), np.sort(worst[label])
     wrong = (len(good) - np.searchsorted(good, cuts)) / len(good) + np.searchsorted(bad, cuts) / len(bad)
     best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
-    threshold = float((cuts[best[0]] + cuts[best[-1]]) / 2)
+    threshold = float(0.7 * cuts[best[0]] + 0.3 * cuts[best[-1]])  # nearer to clean texts: disguised insults score lower
     return ToxicityModel(weights.astype(np.float32), bias, threshold, 4.0)
 
 
