@@ -80,6 +80,4 @@ def tick_budget(latest: DataFrame, total_ticks: int = DEFAULT_TOTAL_TICKS) -> Da
     # Integer division: subtract the remainder first so the quotient is exact.
     n_ticks = ((numerator - F.pmod(numerator, n_bars)) / n_bars).cast("bigint")
     budget = latest.withColumn("n_ticks", n_ticks)
-    # ``%`` keeps the dividend's sign, so this truncates toward zero.
-    avg = ((F.col("volume") - F.col("volume") % F.col("n_ticks")) / F.col("n_ticks")).cast("bigint")
-    return budget.select("symbol", "n_ticks", avg.alias("avg_volume"))
+    return budget.select("symbol", "n_ticks", F.expr("volume div n_ticks").alias("avg_volume"))

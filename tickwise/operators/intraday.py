@@ -85,8 +85,8 @@ def walk(start: float, z1: np.ndarray) -> np.ndarray:
     out = [0.0] * len(z1)
     p = float(start)
     sqrt = math.sqrt
-    for i, z in enumerate(z1.tolist()):
-        delta = sqrt(p / 10.0) * z
+    for i, z in enumerate((z1 / math.sqrt(10.0)).tolist()):
+        delta = sqrt(p) * z
         q = p + delta
         p = q if q > MIN_PRICE else abs(delta)
         out[i] = p
@@ -100,66 +100,45 @@ def volumes(avg_volume: int, z2: np.ndarray) -> np.ndarray:
 def permuted_positions(seed: int, n: int, index: int, steps: np.ndarray) -> np.ndarray:
     """Position of symbol ``index`` among ``n`` symbols at each step.
 
-    A 4-round balanced Feistel network keyed by ``(seed, step)`` permutes
-    ``[0, 2^bits)``; cycle-walking restricts it to ``[0, n)``. Every symbol of
-    a step evaluates the same permutation, so the positions of a step are
-    exactly ``0 .. n-1``.
+    Every step draws a factor without a common divisor with ``n`` and a shift; ``index * factor +
+    shift`` modulo ``n`` then takes each position ``0 .. n-1`` exactly once over the symbols.
     """
     if n <= 1:
         return np.zeros(len(steps), dtype=np.int64)
-    half = max(1, math.ceil(math.ceil(math.log2(n)) / 2))
-    mask = np.uint64((1 << half) - 1)
-    round_keys = [np.uint64(_key("order", seed, r)) for r in range(4)]
-    step_keys = _stream(_key("order-step", seed), steps)
-    x = np.full(len(steps), index, dtype=np.uint64)
-    pending = np.ones(len(steps), dtype=bool)
-    result = np.empty(len(steps), dtype=np.uint64)
-    with np.errstate(over="ignore"):
-        while pending.any():
-            v = x[pending]
-            k = step_keys[pending]
-            left, right = v >> np.uint64(half), v & mask
-            for rk in round_keys:
-                f = _mix64(right ^ k ^ rk) & mask
-                left, right = right, left ^ f
-            v = (left << np.uint64(half)) | right
-            x[pending] = v
-            done = v < np.uint64(n)
-            idx = np.flatnonzero(pending)
-            result[idx[done]] = v[done]
-            pending[idx[done]] = False
-    return result.astype(np.int64)
-
-
-def _expand_partition(seed: int, start: str):
+    factors = np.flatnonzero(np.gcd(np.arange(n), n) == 1)
+    drawn = _stream(_key("order-step", seed), steps)
+    factor = factors[((drawn >> np.uint64(32)) % np.uint64(len(factors))).astype(np.int64)]
+    shift = ((drawn & np.uint64(0xFFFFFFFF)) % np.uint64(n)).astype(np.int64)
+    return (index * factor + shift) % n
+
+
+def _expand_partition(seed: int, start: str, numbered: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for row in pdf.itertuples(index=False):
                 n_ticks, n_symbols = int(row.n_ticks), int(row.n_symbols)
                 price = float(row.high) if start == "high" else (float(row.high) + float(row.low)) / 2.0
+                price = max(price, MIN_PRICE)  # zero and negative bars give ticks too
                 for lo in range(0, n_ticks, CHUNK_STEPS):
                     steps = np.arange(lo, min(n_ticks, lo + CHUNK_STEPS), dtype=np.int64)
                     z1, z2 = normals(seed, row.symbol, steps)
                     prices = walk(price, z1)
                     price = float(prices[-1])
-                    pos = permuted_positions(seed, n_symbols, int(row.symbol_index), steps)
-                    yield pd.DataFrame(
-                        {
-                            "seq": steps * n_symbols + pos,
-                            "step": steps,
-                            "symbol": row.symbol,
-                            "price": prices,
-                            "volume": volumes(int(row.avg_volume), z2),
-                        }
-                    )
+                    ticks = {"step": steps, "symbol": row.symbol, "price": prices, "volume": volumes(int(row.avg_volume), z2)}
+                    if numbered:
+                        order = permuted_positions(seed, n_symbols, int(row.symbol_index), steps)
+                        ticks = {"seq": steps * n_symbols + order, **ticks}
+                    yield pd.DataFrame(ticks)
 
     return run
 
 
-def expand_bars(budgeted: DataFrame, seed: int = DEFAULT_SEED, start: str = "high") -> DataFrame:
+def expand_bars(
+    budgeted: DataFrame, seed: int = DEFAULT_SEED, start: str = "high", numbered: bool = True
+) -> DataFrame:
     """Upsample each usable bar (symbol, high, low, n_ticks, avg_volume) into numbered intraday ticks.
 
-    Output: ``seq, step, symbol, price, volume``. Bars with a null high, low
+    Output: ``seq, step, symbol, price, volume``, without ``seq`` unless ``numbered``. Bars with a null high, low
     or volume give no ticks.
     """
     if start not in ("high", "mid"):
@@ -169,6 +148,7 @@ def expand_bars(budgeted: DataFrame, seed: int = DEFAULT_SEED, start: str = "hig
     ).select("symbol", "high", "low", "n_ticks", "avg_volume")
     n_symbols = usable.select(F.count(F.lit(1))).scalar()
     indexed = with_index(usable, ["symbol"], "symbol_index").withColumn("n_symbols", n_symbols)
+    schema = EXPANSION_SCHEMA if numbered else "step bigint, symbol string, price double, volume bigint"
     # One symbol per task where possible: the walk is the unit of sequential work.
     spread = indexed.repartitionByRange(max(1, indexed.sparkSession.sparkContext.defaultParallelism * 4), "symbol_index")
-    return spread.mapInPandas(_expand_partition(seed, start), schema=EXPANSION_SCHEMA)
+    return spread.mapInPandas(_expand_partition(seed, start, numbered), schema=schema)

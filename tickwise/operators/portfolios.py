@@ -113,18 +113,6 @@ def leg_prices_by_batch(
     )
 
 
-def portfolio_values(leg_prices: DataFrame) -> DataFrame:
-    """Sum of quantity x price per portfolio and batch, exact to the millionth.
-
-    Each leg contributes ``quantity * price_micros`` as a 64-bit integer (ANSI
-    arithmetic fails loudly on overflow rather than wrapping); only the final
-    sum is scaled back, through an exact decimal, to a double.
-    """
-    total = F.sum(F.col("quantity") * F.col("price_micros"))
-    value = (total.cast("decimal(38,0)") / F.lit(MICROS_PER_UNIT)).cast("double")
-    return leg_prices.groupBy("portfolio", "batch_id").agg(value.alias("value"))
-
-
 def _micros_to_value(total: Column) -> Column:
     return (total.cast("decimal(38,0)") / F.lit(MICROS_PER_UNIT)).cast("double")
 
@@ -144,8 +132,8 @@ def portfolio_values_from_changes(
     ``quantity x price`` at its priced batch and ``quantity x (new - old price)``
     at each later quote of its symbol. A running sum per portfolio, carried
     through batches without changes, gives the value. Work grows with legs x
-    quote changes instead of legs x batches, and everything is exact integer
-    arithmetic on millionths.
+    quote changes instead of legs x batches, and everything is exact
+    decimal arithmetic on millionths.
     """
     if unpriced not in ("defer", "drop"):
         raise ValueError(f"unpriced must be 'defer' or 'drop', not {unpriced!r}")
@@ -159,7 +147,7 @@ def portfolio_values_from_changes(
     # Opening contribution: the price carried at the priced batch.
     opening = legs.join(
         prices.select("symbol", F.col("batch_id").alias("priced_batch"), "price_micros"), ["symbol", "priced_batch"]
-    ).select("portfolio", F.col("priced_batch").alias("batch_id"), (F.col("quantity") * F.col("price_micros")).alias("delta"))
+    ).select("portfolio", F.col("priced_batch").alias("batch_id"), (F.col("quantity").cast("decimal(19,0)") * F.col("price_micros")).alias("delta"))
 
     # Later contributions: each quote's change against the symbol's previous quote.
     per_symbol = Window.partitionBy("symbol").orderBy("batch_id")
@@ -173,7 +161,7 @@ def portfolio_values_from_changes(
     moves = (
         legs.join(fanned, ["symbol", "salt"])
         .filter(F.col("batch_id") > F.col("priced_batch"))
-        .select("portfolio", "batch_id", (F.col("quantity") * F.col("change")).alias("delta"))
+        .select("portfolio", "batch_id", (F.col("quantity").cast("decimal(19,0)") * F.col("change")).alias("delta"))
     )
 
     per_batch = opening.unionByName(moves).groupBy("portfolio", "batch_id").agg(F.sum("delta").alias("delta"))

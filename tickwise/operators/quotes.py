@@ -71,12 +71,12 @@ def prices_by_batch(quotes: DataFrame, last_batch: Column) -> DataFrame:
 
 
 def price_micros(price: Column) -> Column:
-    """The price rounded half-up to 6 decimals, as an integer count of millionths.
+    """The price rounded half-up to 6 decimals, as a whole number of millionths.
 
-    Computed once per quote so that sums over holdings run on exact 64-bit
-    integers instead of wide decimals.
+    Wide enough for any price below 10^20, so that one odd tick can't fail a job;
+    a price beyond that counts as unknown.
     """
-    return (price.cast("decimal(18,6)") * F.lit(1_000_000)).cast("bigint")
+    return (price.try_cast("decimal(26,6)") * F.lit(1_000_000)).cast("decimal(26,0)")
 
 
 def first_quote_batches(quotes: DataFrame) -> DataFrame:

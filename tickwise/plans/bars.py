@@ -54,10 +54,10 @@ def tick_budget(spark: SparkSession, root: str, total_ticks: int = bars.DEFAULT_
     return bars.tick_budget(latest_bars(spark, root), total_ticks)
 
 
-def _expanded(spark, root, total_ticks, seed, start) -> DataFrame:
+def _expanded(spark, root, total_ticks, seed, start, numbered: bool = True) -> DataFrame:
     latest = latest_bars(spark, root)
     budget = bars.tick_budget(latest, total_ticks)
-    return intraday.expand_bars(budget.join(latest, "symbol"), seed, start)
+    return intraday.expand_bars(budget.join(latest, "symbol"), seed, start, numbered)
 
 
 def bar_tick_expansion(
@@ -68,7 +68,7 @@ def bar_tick_expansion(
     start: str = "high",
 ) -> DataFrame:
     """Each usable latest bar upsampled into ``n_ticks`` random-walk intraday prices."""
-    return _expanded(spark, root, total_ticks, seed, start).select("symbol", "step", "price", "volume")
+    return _expanded(spark, root, total_ticks, seed, start, numbered=False).select("symbol", "step", "price", "volume")
 
 
 def tick_interleave(

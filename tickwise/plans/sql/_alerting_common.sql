@@ -93,7 +93,7 @@ leg_prices AS (
     FROM leg_batches lb ASOF JOIN quotes q ON lb.symbol = q.symbol AND lb.batch_id >= q.batch_id
 ),
 pvalues AS (
-    SELECT portfolio, batch_id, CAST(sum(quantity * CAST(price AS DECIMAL(18,6))) AS DOUBLE) AS value
+    SELECT portfolio, batch_id, CAST(sum(quantity * CAST(price AS DECIMAL(26,6))) AS DOUBLE) AS value
     FROM leg_prices GROUP BY portfolio, batch_id
 ),
 observations AS (

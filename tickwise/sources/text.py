@@ -51,14 +51,14 @@ def _hadoop_fs(spark: SparkSession, path: str):
 def write_single_file(lines: DataFrame, target_file: str) -> None:
     """Publish a ``value`` column as exactly one text file at ``target_file``.
 
-    The rows go to one task for the final write only (``coalesce(1)``); the
+    The rows go to one task for the final write only (``repartition(1)``: what made them stays parallel); the
     file is written to a staging folder beside the target and renamed into
     place, so readers watching the target's folder never see a partial file.
     """
     spark = lines.sparkSession
     parent = os.path.dirname(target_file.rstrip("/")) or "."
     staging = os.path.join(parent, f"_staging-{uuid.uuid4().hex}")
-    lines.coalesce(1).write.text(staging)
+    lines.repartition(1).write.text(staging)
     fs, staging_path = _hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:

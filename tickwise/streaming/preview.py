@@ -35,7 +35,7 @@ def start_tick_preview(
         preview = tick_preview(batch, n).orderBy("batch_id", "rank")
         preview.write.mode("overwrite").parquet(os.path.join(output, f"epoch={epoch_id}"))
         if show:
-            preview.show(n * 3, truncate=False)
+            preview.show(preview.count(), truncate=False)
 
     return (
         ticks.writeStream.foreachBatch(each_batch)
