@@ -113,7 +113,7 @@ def leg_prices_by_batch(
     )
 
 
-def _micros_to_value(total: Column) -> Column:
+def micros_to_value(total: Column) -> Column:
     return (total.cast("decimal(38,0)") / F.lit(MICROS_PER_UNIT)).cast("double")
 
 
@@ -172,5 +172,5 @@ def portfolio_values_from_changes(
     return running.select(
         "portfolio",
         F.explode(F.sequence(F.col("batch_id"), F.col("valid_to"))).alias("batch_id"),
-        _micros_to_value(F.col("total")).alias("value"),
+        micros_to_value(F.col("total")).alias("value"),
     )

@@ -80,8 +80,8 @@ def job_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def read_lines_text(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as one ``value`` row per line."""
-    return spark.read.text(path)
+    """Text files as one ``value`` row per line, as :func:`write_lines` ends them (a lone carriage return is text)."""
+    return spark.read.text(path, lineSep="\n")
 
 
 __all__ = ["as_lines", "write_lines", "write_single_file", "job_output_dir", "read_lines_text"]
