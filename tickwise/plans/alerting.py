@@ -7,6 +7,8 @@ legs register, then portfolios are valued, then rules are evaluated.
 
 from __future__ import annotations
 
+import os
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import alerts, decode, portfolios, quotes, rule_ids, rules
-from tickwise.sources.text import write_single_file
+from tickwise.session import checkpoint_dir
+from tickwise.sources.text import job_output_dir, path_exists, read_lines_text, write_single_file
 from tickwise.tables import read_table
 from tickwise.sources.lines import (
     PORTFOLIO_LINES,
@@ -262,11 +265,25 @@ def alert_notifications(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- rule submissions
 
 
-def rule_id_assignment(spark: SparkSession, root: str) -> DataFrame:
-    """Newly submitted rules numbered after the last issued id, as rule lines."""
-    r = AlertReplay(spark, root)
-    existing = decode.accepted_rules(r.decoded_rules)
-    return rule_ids.assign_rule_ids(read_table(spark, root, "rule_submissions"), existing)
+def rule_id_assignment(spark: SparkSession, root: str, rule_folder: str | None = None) -> DataFrame:
+    """Number newly submitted rules after the last issued id and publish them as one file.
+
+    ``rule_folder`` is the watched folder of rule text files; ids published there
+    by earlier runs count as issued. Returns the numbered lines.
+    """
+    folder = rule_folder or os.path.join(job_output_dir(spark, "rule_id_assignment"), "rules")
+    lines = AlertReplay(spark, root).rule_lines
+    if path_exists(spark, folder):
+        published = read_lines_text(spark, folder).select(
+            F.lit("published").alias("file"), F.lit(0).alias("line_no"), F.lit(None).cast("timestamp").alias("arrived_at"),
+            F.lit(None).cast("bigint").alias("batch_id"), F.col("value").alias("line"),
+        )
+        lines = lines.unionByName(published)
+    existing = decode.accepted_rules(decode.decode_rules(lines))
+    checkpoint_dir(spark)
+    numbered = rule_ids.assign_rule_ids(read_table(spark, root, "rule_submissions"), existing).checkpoint()
+    publish_rule_file(numbered, folder, f"submitted-{uuid.uuid4().hex}.txt")
+    return numbered
 
 
 def publish_rule_file(numbered: DataFrame, rule_folder: str, file_name: str) -> str:

@@ -54,3 +54,19 @@ def build_query(group: str, name: str) -> str:
 
 def reference_queries() -> dict[str, str]:
     return {name: build_query(group, name) for group, names in GROUPS.items() for name in names}
+
+
+# A stream's final result equals that of its batch twin.
+STREAM_TWINS = {
+    "alert_stream": "replay_alerts",
+    "alert_stream_cooldown": "replay_alerts_cooldown",
+    "notification_outbox": "alert_notifications",
+    "live_tick_preview": "batch_tick_preview",
+    "live_rule_registry": "rule_registry",
+}
+LIVE_STATE = ["live_quotes", "live_leg_book", "live_portfolio_values", "live_alert_states"]
+
+
+def stream_reference_queries() -> dict[str, str]:
+    twins = {name: build_query("alerting", twin) for name, twin in STREAM_TWINS.items()}
+    return {**twins, **{name: build_query("alerting", name) for name in LIVE_STATE}}

@@ -48,6 +48,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
 def write_single_file(lines: DataFrame, target_file: str) -> None:
     """Publish a ``value`` column as exactly one text file at ``target_file``.
 
@@ -84,4 +89,4 @@ def read_lines_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n")
 
 
-__all__ = ["as_lines", "write_lines", "write_single_file", "job_output_dir", "read_lines_text"]
+__all__ = ["as_lines", "write_lines", "write_single_file", "job_output_dir", "path_exists", "read_lines_text"]
