@@ -22,9 +22,10 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,15 +83,16 @@ def normals(seed: int, symbol: str, steps: np.ndarray) -> tuple[np.ndarray, np.n
 
 def walk(start: float, z1: np.ndarray) -> np.ndarray:
     """The price recurrence over one chunk of steps, from the previous price ``start``."""
-    out = [0.0] * len(z1)
-    p = float(start)
     sqrt = math.sqrt
-    for i, z in enumerate((z1 / math.sqrt(10.0)).tolist()):
-        delta = sqrt(p) * z
-        q = p + delta
-        p = q if q > MIN_PRICE else abs(delta)
-        out[i] = p
-    return np.asarray(out, dtype=np.float64)
+
+    def step(price: float, z: float) -> float:
+        delta = sqrt(price) * z
+        moved = price + delta
+        return moved if moved > MIN_PRICE else abs(delta)
+
+    prices = accumulate((z1 / math.sqrt(10.0)).tolist(), step, initial=float(start))
+    next(prices)  # the start itself
+    return np.fromiter(prices, dtype=np.float64, count=len(z1))
 
 
 def volumes(avg_volume: int, z2: np.ndarray) -> np.ndarray:
@@ -113,9 +115,9 @@ def permuted_positions(seed: int, n: int, index: int, steps: np.ndarray) -> np.n
 
 
 def _expand_partition(seed: int, start: str, numbered: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pandas().itertuples(index=False):
                 n_ticks, n_symbols = int(row.n_ticks), int(row.n_symbols)
                 price = float(row.high) if start == "high" else (float(row.high) + float(row.low)) / 2.0
                 price = max(price, MIN_PRICE)  # zero and negative bars give ticks too
@@ -124,11 +126,12 @@ def _expand_partition(seed: int, start: str, numbered: bool):
                     z1, z2 = normals(seed, row.symbol, steps)
                     prices = walk(price, z1)
                     price = float(prices[-1])
-                    ticks = {"step": steps, "symbol": row.symbol, "price": prices, "volume": volumes(int(row.avg_volume), z2)}
+                    symbol = pa.repeat(row.symbol, len(steps))
+                    ticks = {"step": steps, "symbol": symbol, "price": prices, "volume": volumes(int(row.avg_volume), z2)}
                     if numbered:
                         order = permuted_positions(seed, n_symbols, int(row.symbol_index), steps)
                         ticks = {"seq": steps * n_symbols + order, **ticks}
-                    yield pd.DataFrame(ticks)
+                    yield pa.RecordBatch.from_pydict(ticks)
 
     return run
 
@@ -151,4 +154,4 @@ def expand_bars(
     schema = EXPANSION_SCHEMA if numbered else "step bigint, symbol string, price double, volume bigint"
     # One symbol per task where possible: the walk is the unit of sequential work.
     spread = indexed.repartitionByRange(max(1, indexed.sparkSession.sparkContext.defaultParallelism * 4), "symbol_index")
-    return spread.mapInPandas(_expand_partition(seed, start, numbered), schema=schema)
+    return spread.mapInArrow(_expand_partition(seed, start, numbered), schema=schema)
