@@ -22,7 +22,6 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -83,16 +82,12 @@ def normals(seed: int, symbol: str, steps: np.ndarray) -> tuple[np.ndarray, np.n
 
 def walk(start: float, z1: np.ndarray) -> np.ndarray:
     """The price recurrence over one chunk of steps, from the previous price ``start``."""
-    sqrt = math.sqrt
-
-    def step(price: float, z: float) -> float:
-        delta = sqrt(price) * z
-        moved = price + delta
-        return moved if moved > MIN_PRICE else abs(delta)
-
-    prices = accumulate((z1 / math.sqrt(10.0)).tolist(), step, initial=float(start))
-    next(prices)  # the start itself
-    return np.fromiter(prices, dtype=np.float64, count=len(z1))
+    sqrt, price = math.sqrt, float(start)
+    prices = [
+        price := moved if (moved := price + (delta := sqrt(price) * z)) > MIN_PRICE else abs(delta)
+        for z in (z1 / sqrt(10.0)).tolist()
+    ]
+    return np.array(prices)
 
 
 def volumes(avg_volume: int, z2: np.ndarray) -> np.ndarray:
