@@ -47,6 +47,22 @@ def test_similarity_join_matches_all_pairs(docs):
     assert got == {(i, len(s), component[i]) for i, s in sets} | {(None, 117, None)}
 
 
+def test_copies_and_near_copies_are_compared_in_small_groups(spark, monkeypatch):
+    near = [" ".join("other" if k == i else f"word{k}" for k in range(120)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([BASE] * 60 + near)), "doc_id long, text string")
+    groups, large, compare = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), ngram_join.neighbourhoods
+
+    def counted(size, *others):
+        groups.add(1)
+        large.add(int(len(size) > 40))  # two blocks of 10, with room for uneven ones
+        return compare(size, *others)
+
+    monkeypatch.setattr(ngram_join, "neighbourhoods", counted)
+    found = ngram_join.similar_documents(docs, block_docs=10).collect()
+    assert len(found) == 120 and {r.component_id for r in found} == {0}
+    assert groups.value > 0 and large.value == 0
+
+
 def test_one_document_of_each_class_stays(docs, empty):
     kept = ngram_join.distinct_documents(docs)
     assert kept.columns == docs.columns

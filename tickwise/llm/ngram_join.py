@@ -6,8 +6,9 @@ rarest can be the first that a linked pair shares, so only those are joined. Amo
 share one, length and suffix filters leave those that may be similar, which form small neighbourhoods;
 there the positional filter discards more pairs, and each remaining pair is verified once on the full sets.
 
-Copies of the same set are joined as one, and neighbourhoods beyond a size are verified block against
-block, so neither a large group of copies nor of near copies needs one task or all its pairs as rows.
+Copies of the same set are joined as one. Documents that share an n-gram, and neighbourhoods, are compared
+block against block beyond a size, so neither a large group of copies nor of near copies needs one task or
+all its pairs as rows.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ BUCKET_BITS = 20  # n-gram counts are kept for this many bits of the hash: a tab
 _PARTS = 64  # the count table is summed in so many parts
 RANGES = 512  # equal ranges of hashes whose n-grams are counted per document, for the suffix filter
 BLOCK_NGRAMS = 1_000_000  # n-grams of the documents that are verified together
+BLOCK_DOCS = 2048  # documents sharing an n-gram that are filtered together
 
 
 def bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
@@ -92,16 +94,17 @@ def _prefixes(counts: np.ndarray, width: int, percent: int) -> Callable:
     return run
 
 
-def neighbourhoods(size: np.ndarray, spread: np.ndarray, percent: int) -> np.ndarray:
+def neighbourhoods(size: np.ndarray, spread: np.ndarray, side: np.ndarray, percent: int) -> np.ndarray:
     """A label per document, equal for those connected over pairs that may be similar by size and spread.
 
     Two sets differ by at least the sum of differences of their counts by range; clipped counts only
-    differ less. Documents are ordered by size; those already connected aren't compared again.
+    differ less. Documents are ordered by size; those already connected aren't compared again. With two
+    sides (a block against another), only pairs across the sides count.
     """
-    label = np.arange(len(size))
+    label, across = np.arange(len(size)), len(np.unique(side)) > 1
     for x in range(1, len(size)):
         y = np.arange(np.searchsorted(100 * size, percent * size[x]), x)
-        y = y[label[y] != label[x]]
+        y = y[(label[y] != label[x]) & ((side[y] != side[x]) | (not across))]
         if len(y):
             most = (size[x] + size[y] - np.abs(spread[y] - spread[x]).sum(1)) // 2
             for other in np.unique(label[y[100 * most >= percent * (size[x] + size[y] - most)]]):
@@ -137,13 +140,23 @@ def _near(percent: int) -> Callable:
         order = np.argsort(g["n"], kind="stable")
         doc, size = g["doc"][order], g["n"][order]
         spread = np.frombuffer(b"".join(g["spread"][order]), np.uint8).reshape(len(doc), RANGES).astype(np.int16)
-        label = neighbourhoods(size, spread, percent)
+        label = neighbourhoods(size, spread, g["block"][order], percent)
         least = np.full(len(doc), np.iinfo(np.int64).max)
         np.minimum.at(least, label, doc)
         linked = doc != least[label]
         return doc[linked], least[label][linked]
 
-    return _by_group(["posting"], ["a", "b"], close)
+    return _by_group(["posting", "low", "high"], ["a", "b"], close)
+
+
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """Rows of ``doc, blocks`` dealt to ``block``, once for each pair ``low, high`` of blocks that theirs is in."""
+    return (
+        rows.withColumn("block", F.expr("CAST(pmod(xxhash64(doc), blocks) AS INT)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("blocks", "other")
+    )
 
 
 def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -244,7 +257,7 @@ def _ngram_sets(width: int) -> Callable:
 
 def similar_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80,
-    block_ngrams: int = BLOCK_NGRAMS,
+    block_ngrams: int = BLOCK_NGRAMS, block_docs: int = BLOCK_DOCS,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs``.
 
@@ -260,19 +273,21 @@ def similar_documents(
     )
     usable = sets.filter("n > 0 AND doc IS NOT NULL")
     same = usable.groupBy("n", "signature").agg(F.min("doc").alias("rep"), F.count("*").alias("copies"))
+    reps = same.select(F.col("rep").alias("doc"), "n", "signature")
 
     together = Window.partitionBy("ngram")  # n-grams with the same documents count once
     postings = (
-        usable.select("doc", F.explode("prefix").alias("ngram"))
+        usable.join(reps, ["doc", "n", "signature"], "left_semi")
+        .select("doc", F.explode("prefix").alias("ngram"))
         .select("doc", F.count("*").over(together).alias("docs"), F.sum(F.shiftrightunsigned(F.xxhash64("doc"), 32)).over(together).alias("sum"))
         .filter("docs > 1")
-        .select(F.xxhash64("docs", "sum").alias("posting"), "doc")
+        .select(F.xxhash64("docs", "sum").alias("posting"), "doc", F.ceil(F.col("docs") / block_docs).cast("int").alias("blocks"))
         .distinct()
     )
     near = (
-        postings.join(usable.select("doc", "n", "spread"), "doc")
-        .repartition("posting")
-        .sortWithinPartitions("posting")
+        _block_pairs(postings.join(usable.select("doc", "n", "spread"), "doc"))
+        .repartition("posting", "low", "high")
+        .sortWithinPartitions("posting", "low", "high")
         .mapInPandas(_near(percent), "a long, b long")
     )
     members = connected_components(near).join(same, F.col("node") == F.col("rep"))
@@ -283,13 +298,13 @@ def similar_documents(
         .filter("reps > 1")
     )
     members = members.join(clusters, F.col("component") == F.col("cluster")).select("rep", "copies", "cluster", "blocks")
-    verified = (
+    ngrams = (
         texts.join(members, F.col("doc") == F.col("rep"))
         .select("doc", "copies", "cluster", "blocks", "text")
         .mapInArrow(_ngram_sets(width), "doc long, copies long, cluster long, blocks int, ngrams binary")
-        .withColumn("block", F.expr("CAST(pmod(xxhash64(doc), blocks) AS INT)"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc", "copies", "block", "ngrams")
+    )
+    verified = (
+        _block_pairs(ngrams)
         .repartition("cluster", "low", "high")
         .sortWithinPartitions("cluster", "low", "high")
         .mapInPandas(_verified(percent), "a long, b long, links long")
