@@ -94,6 +94,13 @@ def test_filling_finds_the_fewest_sequences():
     assert Counter(s for sizes, times in fillings for s in sizes * times) == Counter({6: 2, 5: 2, 4: 2, 3: 2, 2: 2})
 
 
+def test_empty_texts_share_sequences(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', NULL) AS text")
+    pieces = packing.pack_documents(docs, f"{TOKENIZERS}/byte_bpe_50k.json", capacity=1024).toPandas()
+    assert len(pieces) == 5000 and not pieces.duplicated(["sequence_id", "offset"]).any()
+    assert pieces.sequence_id.nunique() == 5 and pieces.offset.max() < 1024
+
+
 def test_token_files_give_back_all_ids(spark, docs, tmp_path, empty):
     token_files.write_token_files(docs, f"{tmp_path}/ids", f"{TOKENIZERS}/word_bpe_49k.json")
     found = token_files.read_token_files(spark, f"{tmp_path}/ids").toPandas().sort_values("start")

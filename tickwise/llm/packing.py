@@ -58,27 +58,32 @@ def completions(counts: np.ndarray, room: int, limit: int = 3, steps: int = 300)
     """
     found: list[tuple[int, tuple[int, ...]]] = []
     left = counts.copy()
-    budget = steps
+    chosen: list[int] = []
 
-    def extend(room: int, most: int, chosen: tuple[int, ...]) -> None:
-        nonlocal budget
+    def following(room: int, most: int) -> Iterator[int]:
         sizes = np.flatnonzero(left[1 : min(room, most) + 1])[::-1] + 1
-        if not len(sizes):
-            smaller = np.flatnonzero(left[1 : room + 1])
-            if not len(smaller):  # nothing fits any more: not dominated
-                found.append((room, chosen))
-                found.sort(key=lambda x: (x[0], len(x[1])))
-                del found[limit:]
-            return
-        for size in sizes.tolist():
-            budget -= 1
-            if budget < 0 and found or len(found) == limit and found[-1][0] == 0:
-                return
-            left[size] -= 1
-            extend(room - size, size, (*chosen, size))
-            left[size] += 1
-
-    extend(room, room, ())
+        if not len(sizes) and not left[1 : room + 1].any():  # nothing fits any more: not dominated
+            found.append((room, tuple(chosen)))
+            found.sort(key=lambda x: (x[0], len(x[1])))
+            del found[limit:]
+        return iter(sizes.tolist())
+
+    levels = [following(room, room)]  # one per piece put down: a filling may have as many as it has room
+    while levels:
+        size = next(levels[-1], None)
+        if size is None:
+            levels.pop()
+            if chosen:
+                room += chosen[-1]
+                left[chosen.pop()] += 1
+            continue
+        steps -= 1
+        if steps < 0 and found or len(found) == limit and found[-1][0] == 0:
+            break
+        left[size] -= 1
+        room -= size
+        chosen.append(size)
+        levels.append(following(room, size))
     return [x[1] for x in found] or [()]
 
 
