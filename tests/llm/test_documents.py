@@ -66,10 +66,17 @@ def test_copies_and_near_copies_are_compared_in_small_groups(spark, monkeypatch)
 def test_one_document_of_each_class_stays(docs, empty):
     kept = ngram_join.distinct_documents(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 5, 6, 7, 9, 10, 11, 13]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 5, 6, 7, 9, 10, 11, 13]
     assert ngram_join.distinct_documents(empty).count() == 0
 
 
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_texts(spark):
+    other, third = BASE.replace("word", "term"), BASE.replace("word", "name")
+    rows = [(1, BASE), (2, BASE), (2, other), (None, third), (None, third), (None, BASE)]
+    kept = ngram_join.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, third), (1, BASE), (2, other)]
+
+
 def reference_ids(name, text):
     from tokenizers import Tokenizer
 

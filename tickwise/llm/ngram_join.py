@@ -332,17 +332,17 @@ def similar_documents(
 def distinct_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
-    """One row of every class of :func:`similar_documents`, the one with the smallest id, with all columns.
+    """One row of every class of similar texts, the one with the smallest id, with all columns.
 
-    Documents without words are no copies of each other and all stay, as do rows without an id.
+    Rows are told apart by a number of their own, so ids may repeat or be missing; a row without an id
+    stays only if no similar one has an id. Texts without words are no copies of each other and all stay.
     """
-    found = similar_documents(docs, id_column, text_column, width, percent)
-    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return (
-        docs.join(kept, id_column, "left_semi")
-        .dropDuplicates([id_column])
-        .unionByName(docs.filter(F.col(id_column).isNull()))
-    )
+    row = "_row"
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = similar_documents(numbered, row, text_column, width, percent).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col(id_column).isNull(), id_column, row))[row]
+    kept = numbered.select(row, id_column).join(found, row).groupBy(found["component_id"]).agg(first.alias(row)).select(row)
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def similar_documents_4_grams(spark, sf_dir: str) -> DataFrame:
