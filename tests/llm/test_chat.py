@@ -21,3 +21,11 @@ def test_best_branches_of_a_tree(spark):
     found = {(r.tree, r.branch): [t for _, t in chat.read_turns(r.formatted)] for r in chat.format_reply_trees(messages, 2).collect()}
     assert found == {(1, 1): ["q", "a", "c"], (1, 2): ["q", "b"], (2, 1): [str(n) for n in range(1, 12)]}
     assert chat.format_reply_trees(messages.filter("false")).count() == 0
+
+
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    large = 2**60 + 1
+    rows = [(None, 0, "user", "hello"), (None, 1, "assistant", "good day"), (large, 0, "user", "hello")]  # made up for the test
+    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {(r.conv_id, r.n_turns, r.loss_chars) for r in chat.formatted_digests(conversations).collect()}
+    assert found == {(None, 2, 8), (large, 1, 0)}

@@ -104,7 +104,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
             made = [format_turns([(t["role"], t["text"]) for t in turns]) for turns in frame["turns"]]
             yield frame[["tree", "branch", "score"]].assign(formatted=[x[0] for x in made], loss_bounds=[x[1] for x in made])
 
-    return whole.mapInPandas(run, "tree long, branch int, score double, formatted string, loss_bounds array<long>")
+    return whole.mapInPandas(run, f"tree {whole.schema['tree'].dataType.simpleString()}, branch int, score double, formatted string, loss_bounds array<long>")
 
 
 def as_reply_trees(conversations: DataFrame) -> DataFrame:
@@ -118,7 +118,10 @@ def as_reply_trees(conversations: DataFrame) -> DataFrame:
 
 
 def formatted_digests(conversations: DataFrame) -> DataFrame:
-    """Format all conversations, read the results back, and return a digest of what each one holds."""
+    """Format all conversations, read the results back, and return a digest of what each one holds.
+
+    Turns without a conversation id are one conversation with a null id.
+    """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -130,5 +133,7 @@ def formatted_digests(conversations: DataFrame) -> DataFrame:
                 rows.append((conv, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(text)))
             yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    formatted = format_reply_trees(as_reply_trees(conversations))
-    return formatted.mapInPandas(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    key = F.coalesce(F.col("conv_id").cast("string"), F.lit(""))  # joins don't match nulls
+    formatted = format_reply_trees(as_reply_trees(conversations.withColumn("conv_id", key)))
+    digests = formatted.mapInPandas(run, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return digests.withColumn("conv_id", F.expr("CAST(NULLIF(conv_id, '') AS LONG)"))
