@@ -10,8 +10,8 @@ from tickwise.functions.rules import rule_matches
 from tickwise.operators.bars import BAR_COLUMNS
 from tickwise.operators.indexing import with_index
 from tickwise.operators.listings import CHUNK_SIZE
-from tickwise.operators.portfolios import DEFAULT_LEG_SALTS, micros_to_value
-from tickwise.operators.quotes import price_micros
+from tickwise.functions.money import leg_worth, micros_to_value, price_micros
+from tickwise.operators.portfolios import DEFAULT_LEG_SALTS
 from tickwise.operators.rules import evaluate_rules, instrument_observations, with_previous_observation
 
 MICROS_PER_DAY = 86_400_000_000
@@ -116,8 +116,8 @@ def portfolio_closes(legs: DataFrame, closes: DataFrame, salts: int = DEFAULT_LE
     that most portfolios hold is shared by many tasks.
     """
     per_symbol = Window.partitionBy("symbol").orderBy("date")
-    changes = closes.select("symbol", "date", F.coalesce(price_micros(F.col("close")), F.lit(0)).alias("micros")).select(
-        "symbol", "date", (F.col("micros") - F.coalesce(F.lag("micros").over(per_symbol), F.lit(0))).alias("change")
+    changes = closes.select("symbol", "date", price_micros(F.col("close")).alias("micros")).withColumn(
+        "before", F.lag("micros").over(per_symbol)
     )
     salted = legs.select("portfolio", "symbol", "quantity").withColumn(
         "salt", F.pmod(F.xxhash64("portfolio"), F.lit(salts)).cast("int")
@@ -126,7 +126,7 @@ def portfolio_closes(legs: DataFrame, closes: DataFrame, salts: int = DEFAULT_LE
     per_date = (
         salted.join(changes.join(used, "symbol"), ["symbol", "salt"])
         .groupBy("portfolio", "date")
-        .agg(F.sum(F.col("quantity").cast("decimal(19,0)") * F.col("change").cast("decimal(27,0)")).alias("delta"))
+        .agg(F.sum(leg_worth(F.col("quantity"), F.col("micros")) - leg_worth(F.col("quantity"), F.col("before"))).alias("delta"))
     )
     so_far = Window.partitionBy("portfolio").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_date.select("portfolio", "date", micros_to_value(F.sum("delta").over(so_far)).alias("value"))

@@ -16,11 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickwise.operators.quotes import price_micros
-
-# Prices enter sums rounded to 6 decimals (as integer millionths) and are added
-# exactly, so the total does not depend on summation order.
-MICROS_PER_UNIT = 1_000_000
+from tickwise.functions.money import leg_worth, micros_to_value, price_micros
 
 # Legs of one symbol are spread over this many join partitions (keyed by a
 # hash of the portfolio), so a symbol held by a large share of all
@@ -32,9 +28,11 @@ def admitted_pairs(holdings: DataFrame) -> DataFrame:
     """One row per (portfolio, symbol): ``registered_batch`` and the summed quantity of that batch.
 
     ``holdings`` must hold each source line once. Both steps are keyed
-    aggregates that combine map-side.
+    aggregates that combine map-side. A sum beyond 64 bits is null, and such a pair
+    adds nothing to its portfolio's value.
     """
-    per_batch = holdings.groupBy("portfolio", "symbol", "batch_id").agg(F.sum("quantity").alias("quantity"))
+    total = F.sum(F.col("quantity").cast("decimal(19,0)")).try_cast("bigint")
+    per_batch = holdings.groupBy("portfolio", "symbol", "batch_id").agg(total.alias("quantity"))
     return (
         per_batch.groupBy("portfolio", "symbol")
         .agg(F.min(F.struct("batch_id", "quantity")).alias("first"))
@@ -113,10 +111,6 @@ def leg_prices_by_batch(
     )
 
 
-def micros_to_value(total: Column) -> Column:
-    return (total.cast("decimal(38,0)") / F.lit(MICROS_PER_UNIT)).cast("double")
-
-
 def portfolio_values_from_changes(
     registrations: DataFrame,
     quotes: DataFrame,
@@ -129,8 +123,8 @@ def portfolio_values_from_changes(
 
     Equal to summing ``quantity x price`` over :func:`leg_prices_by_batch`,
     but computed from price changes: a priced leg contributes
-    ``quantity x price`` at its priced batch and ``quantity x (new - old price)``
-    at each later quote of its symbol. A running sum per portfolio, carried
+    what it is worth at its priced batch, and the change of that at each later
+    quote of its symbol. A running sum per portfolio, carried
     through batches without changes, gives the value. Work grows with legs x
     quote changes instead of legs x batches, and everything is exact
     decimal arithmetic on millionths.
@@ -147,21 +141,22 @@ def portfolio_values_from_changes(
     # Opening contribution: the price carried at the priced batch.
     opening = legs.join(
         prices.select("symbol", F.col("batch_id").alias("priced_batch"), "price_micros"), ["symbol", "priced_batch"]
-    ).select("portfolio", F.col("priced_batch").alias("batch_id"), (F.col("quantity").cast("decimal(19,0)") * F.col("price_micros")).alias("delta"))
+    ).select("portfolio", F.col("priced_batch").alias("batch_id"), leg_worth(F.col("quantity"), F.col("price_micros")).alias("delta"))
 
     # Later contributions: each quote's change against the symbol's previous quote.
     per_symbol = Window.partitionBy("symbol").orderBy("batch_id")
     changes = (
         quotes.select("symbol", "batch_id", price_micros(F.col("price")).alias("micros"))
-        .withColumn("change", F.col("micros") - F.lag("micros").over(per_symbol))
-        .filter(F.col("change").isNotNull() & (F.col("change") != 0))
+        .withColumns({"before": F.lag("micros").over(per_symbol), "later": F.lag("batch_id").over(per_symbol).isNotNull()})
+        .filter(F.col("later") & ~F.col("micros").eqNullSafe(F.col("before")))
     )
     used = legs.select("symbol", "salt").distinct()
     fanned = changes.join(used, "symbol")
+    worth = lambda micros: leg_worth(F.col("quantity"), F.col(micros))
     moves = (
         legs.join(fanned, ["symbol", "salt"])
         .filter(F.col("batch_id") > F.col("priced_batch"))
-        .select("portfolio", "batch_id", (F.col("quantity").cast("decimal(19,0)") * F.col("change")).alias("delta"))
+        .select("portfolio", "batch_id", (worth("micros") - worth("before")).alias("delta"))
     )
 
     per_batch = opening.unionByName(moves).groupBy("portfolio", "batch_id").agg(F.sum("delta").alias("delta"))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickwise.functions.money import price_micros
+
 QUOTE_COLUMNS = ["batch_id", "symbol", "seq", "price", "volume"]
 
 
@@ -70,15 +72,6 @@ def prices_by_batch(quotes: DataFrame, last_batch: Column) -> DataFrame:
     )
 
 
-def price_micros(price: Column) -> Column:
-    """The price rounded half-up to 6 decimals, as a whole number of millionths.
-
-    Wide enough for any price below 10^20, so that one odd tick can't fail a job;
-    a price beyond that counts as unknown.
-    """
-    return (price.try_cast("decimal(26,6)") * F.lit(1_000_000)).cast("decimal(26,0)")
-
-
 def first_quote_batches(quotes: DataFrame) -> DataFrame:
     """The first batch in which each symbol had a quote."""
     return quotes.groupBy("symbol").agg(F.min("batch_id").alias("first_quote_batch"))
