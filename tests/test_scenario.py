@@ -72,13 +72,16 @@ def test_stream_equals_batch_with_restart(spark, scratch_dir):
     layout = _layout(scratch_dir)
     # Rules and portfolios are all there from the start; ticks arrive in two parts.
     # The first three batches arrive, the job stops, the rest arrive and it resumes.
+    # A batch is open until the one after the next begins.
     for folder, name in ((layout.ticks, "tick_lines"), (layout.rules, "rule_lines"), (layout.portfolios, "portfolio_lines")):
         _stage(tables, folder, name, range(0, 3))
     stream.run_available(spark, layout, max_files_per_trigger=2)
-    assert _fired(stream.fired_alerts(spark, layout)) == {f for f in SCENARIO_FIRED if f[0] < 3}
+    assert _fired(stream.fired_alerts(spark, layout)) == {f for f in SCENARIO_FIRED if f[0] < 1}
     for folder, name in ((layout.ticks, "tick_lines"), (layout.rules, "rule_lines"), (layout.portfolios, "portfolio_lines")):
         _stage(tables, folder, name, range(3, 5))
     stream.run_available(spark, layout, max_files_per_trigger=2)
+    stream.end_of_feed(spark, layout)
+    stream.run_available(spark, layout, max_files_per_trigger=2)
     assert _fired(stream.fired_alerts(spark, layout)) == SCENARIO_FIRED
     # A further run from the checkpoints with nothing new adds nothing.
     stream.run_available(spark, layout, max_files_per_trigger=2)
@@ -100,5 +103,6 @@ def test_stream_cooldown(spark, scratch_dir):
     _stage(tables, layout.rules, "rule_lines")
     _stage(tables, layout.portfolios, "portfolio_lines")
     _stage(tables, layout.ticks, "tick_lines")
-    stream.run_available(spark, layout, cooldown=True, max_files_per_trigger=1)
+    stream.end_of_feed(spark, layout)
+    stream.run_available(spark, layout, cooldown=True)
     assert _fired(stream.fired_alerts(spark, layout)) == SCENARIO_FIRED_COOLDOWN

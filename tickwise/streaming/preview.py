@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import decode
 from tickwise.operators.quotes import tick_preview
-from tickwise.streaming.alerts import watch_lines
+from tickwise.streaming.events import watch_lines
 
 PREVIEW_ROWS = 10
 
