@@ -34,7 +34,7 @@ def _kind_order():
 
 
 def fired_from_edges(edges: DataFrame) -> DataFrame:
-    """Fired alerts from :func:`tickwise.operators.rules.rising_edges`."""
+    """Fired alerts from :func:`tickwise.operators.crossings.rising_edges`."""
     return fired_alerts(edges.withColumn("fired", F.lit(True)))
 
 

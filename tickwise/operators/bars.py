@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,15 @@ TICK_COLUMNS = ["seq", "symbol", "price", "volume"]
 DEFAULT_TOTAL_TICKS = 864_000_000
 
 
-def decode_bars(lines: DataFrame) -> DataFrame:
+def decode_bars(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``symbol,yyyy-MM-dd,open,high,low,close,volume,adj_close`` -> typed bar plus ``accepted``.
 
     A line is usable when it has a non-empty symbol and a real calendar date;
     number fields that are missing, empty, ``null`` or not numbers are null.
-    Fields past the eighth are ignored.
+    Fields past the eighth are ignored. Columns named in ``keep`` stay.
     """
     f = F.split(F.col("line"), ",", -1)
-    split = lines.select("file", F.col("line_no").cast("bigint").alias("line_no"), "line", f.alias("_f"))
+    split = lines.select(*keep, "file", F.col("line_no").cast("bigint").alias("line_no"), "line", f.alias("_f"))
     g = F.col("_f")
     record = F.struct(
         F.get(g, 0).alias("symbol"),
@@ -36,13 +38,13 @@ def decode_bars(lines: DataFrame) -> DataFrame:
     )
     # One generated record per line: filters on its fields stay above the
     # generator, so each line is parsed once.
-    decoded = split.select("file", "line_no", "line", F.inline(F.array(record)))
+    decoded = split.select(*keep, "file", "line_no", "line", F.inline(F.array(record)))
     accepted = F.coalesce(F.col("symbol") != F.lit(""), F.lit(False)) & F.col("date").isNotNull()
     return decoded.withColumn("accepted", accepted)
 
 
-def accepted_bars(decoded: DataFrame) -> DataFrame:
-    return decoded.filter("accepted").select("file", "line_no", *BAR_COLUMNS)
+def accepted_bars(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return decoded.filter("accepted").select(*keep, "file", "line_no", *BAR_COLUMNS)
 
 
 def rejected_bars(decoded: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -13,6 +15,7 @@ from tickwise.operators.listings import CHUNK_SIZE
 from tickwise.functions.money import leg_worth, micros_to_value, price_micros
 from tickwise.operators.portfolios import DEFAULT_LEG_SALTS
 from tickwise.operators.rules import evaluate_rules, instrument_observations, with_previous_observation
+from tickwise.session import checkpoint_dir
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -108,6 +111,50 @@ def coverage_gaps(symbols: DataFrame, payloads: DataFrame, bars: DataFrame, chun
     )
 
 
+def last_stored_days(symbols: DataFrame, stored: DataFrame) -> DataFrame:
+    """``(symbol, last_date)``: each symbol's last stored day, null without one.
+
+    ``stored`` has ``symbol, date`` and is partitioned by ``start_date, end_date``, the range a bar was
+    fetched for. Ranges are read newest first, each by itself, and a range is opened only for symbols that
+    may still have a later day in it than was found so far.
+    """
+    ranges = stored.select("start_date", "end_date").distinct().orderBy(F.desc("end_date"), F.desc("start_date")).collect()  # calendar periods
+    found = symbols.select("symbol", F.lit(None).cast("date").alias("last_date")).distinct()
+    checkpoint_dir(symbols.sparkSession)
+    for start, end in ranges:
+        unsettled = F.col("last_date").isNull() | (F.col("last_date") < F.lit(end))
+        wanted = found.filter(unsettled)
+        if wanted.isEmpty():
+            break
+        in_range = (
+            stored.filter((F.col("start_date") == F.lit(start)) & (F.col("end_date") == F.lit(end)))
+            .join(wanted.select("symbol"), "symbol", "left_semi")
+            .groupBy("symbol")
+            .agg(F.max("date").alias("date"))
+        )
+        found = found.join(in_range, "symbol", "left").select("symbol", F.greatest("last_date", "date").alias("last_date")).checkpoint()
+    return found
+
+
+def catch_up_requests(last_days: DataFrame, earliest: dt.date, latest: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """``(request_id, start_date, end_date, symbols)`` for the days after each symbol's last stored one.
+
+    ``latest`` has one row, the last day to ask for. Symbols with the same first missing day share
+    requests of up to ``chunk_size``.
+    """
+    due = last_days.select(
+        "symbol", F.coalesce(F.date_add("last_date", 1), F.lit(earliest)).alias("start_date"), latest.scalar().alias("end_date")
+    ).filter("start_date <= end_date")
+    numbered = with_index(due, ["start_date", "symbol"], "n")
+    firsts = numbered.groupBy("start_date").agg(F.min("n").alias("first"))
+    place = (F.col("n") - F.col("first")) % chunk_size
+    return (
+        numbered.join(firsts, "start_date")
+        .groupBy((F.col("n") - place).alias("request_id"), "start_date", "end_date")
+        .agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
+    )
+
+
 def portfolio_closes(legs: DataFrame, closes: DataFrame, salts: int = DEFAULT_LEG_SALTS) -> DataFrame:
     """Each portfolio's value on every date when one of its symbols has a close.
 

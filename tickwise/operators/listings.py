@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,13 +97,16 @@ def backfill_requests(
     """
     ranges = ranges if ranges is not None else half_year_ranges()
     range_array = F.array(*[F.struct(F.lit(lo).alias("start_date"), F.lit(hi).alias("end_date")) for lo, hi in ranges])
+    expanded = chunks.select("chunk_id", "symbols", F.explode(range_array).alias("r")).select("chunk_id", "r.start_date", "r.end_date", "symbols")
+    return expanded.withColumn("url", request_url(url_template))
+
+
+def request_url(url_template: str = DEFAULT_URL_TEMPLATE) -> Column:
+    """The quote-service address for the row's ``symbols``, ``start_date`` and ``end_date``."""
     predicate = F.array_join(
         F.transform("symbols", lambda s: F.concat(F.lit(SYMBOL_TERM_PREFIX), s, F.lit(SYMBOL_TERM_SUFFIX))),
         TERM_SEPARATOR,
     )
-    expanded = chunks.select("chunk_id", "symbols", F.explode(range_array).alias("r"))
-    url = F.lit(url_template)
-    url = F.replace(url, F.lit(START_PLACEHOLDER), F.date_format("r.start_date", "yyyy-MM-dd"))
-    url = F.replace(url, F.lit(END_PLACEHOLDER), F.date_format("r.end_date", "yyyy-MM-dd"))
-    url = F.replace(url, F.lit(PREDICATE_PLACEHOLDER), predicate)
-    return expanded.select("chunk_id", "r.start_date", "r.end_date", "symbols", url.alias("url"))
+    url = F.replace(F.lit(url_template), F.lit(START_PLACEHOLDER), F.date_format("start_date", "yyyy-MM-dd"))
+    url = F.replace(url, F.lit(END_PLACEHOLDER), F.date_format("end_date", "yyyy-MM-dd"))
+    return F.replace(url, F.lit(PREDICATE_PLACEHOLDER), predicate)

@@ -111,7 +111,7 @@ def leg_prices_by_batch(
     )
 
 
-def portfolio_values_from_changes(
+def portfolio_value_spans(
     registrations: DataFrame,
     quotes: DataFrame,
     prices: DataFrame,
@@ -119,7 +119,7 @@ def portfolio_values_from_changes(
     unpriced: str = "defer",
     salts: int = DEFAULT_LEG_SALTS,
 ) -> DataFrame:
-    """Every portfolio's value in every batch from its first priced batch to ``last_batch``.
+    """Every portfolio's value from its first priced batch to ``last_batch``, as spans of batches without a change.
 
     Equal to summing ``quantity x price`` over :func:`leg_prices_by_batch`,
     but computed from price changes: a priced leg contributes
@@ -164,8 +164,9 @@ def portfolio_values_from_changes(
     running = per_batch.withColumn(
         "total", F.sum("delta").over(per_portfolio.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).withColumn("valid_to", F.coalesce(F.lead("batch_id").over(per_portfolio) - 1, last_batch))
-    return running.select(
-        "portfolio",
-        F.explode(F.sequence(F.col("batch_id"), F.col("valid_to"))).alias("batch_id"),
-        micros_to_value(F.col("total")).alias("value"),
-    )
+    return running.select("portfolio", "batch_id", "valid_to", micros_to_value(F.col("total")).alias("value"))
+
+
+def portfolio_values(spans: DataFrame) -> DataFrame:
+    """The value in every batch of :func:`portfolio_value_spans`."""
+    return spans.select("portfolio", F.explode(F.sequence("batch_id", "valid_to")).alias("batch_id"), "value")

@@ -81,28 +81,6 @@ def with_previous_observation(observations: DataFrame) -> DataFrame:
     )
 
 
-def rising_edges(registry: DataFrame, observations: DataFrame, salts: int = DEFAULT_RULE_SALTS) -> DataFrame:
-    """The evaluations at which a rule becomes true, without ordering every evaluation.
-
-    A rule's previous evaluation is its instrument's previous observation
-    when that observation is at or after the rule's registration; otherwise
-    the current one is the rule's first evaluation. So an evaluation fires
-    when the rule matches the current observation and did not match the
-    previous one - a row-local test on the join output, with no per-rule
-    window. ``prev_batch`` is the previous evaluation's batch (null for a
-    first evaluation).
-    """
-    pairs = evaluate_rules(registry, with_previous_observation(observations), salts)
-    evaluated_before = F.col("prev_batch") >= F.col("registered_batch")
-    prev_hit = F.when(
-        evaluated_before,
-        rule_matches(F.col("field"), F.col("op"), F.col("threshold"), F.col("prev_price"), F.col("prev_volume")),
-    ).otherwise(F.lit(False))
-    return pairs.filter(F.col("hit") & ~prev_hit).withColumn(
-        "prev_batch", F.when(evaluated_before, F.col("prev_batch"))
-    )
-
-
 def evaluate_rules(registry: DataFrame, observations: DataFrame, salts: int = DEFAULT_RULE_SALTS) -> DataFrame:
     """Pair every rule with every observation of its instrument from its registration batch on.
 

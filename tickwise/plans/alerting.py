@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import alerts, decode, portfolios, quotes, rule_ids, rules
+from tickwise.operators import alerts, crossings, decode, portfolios, quotes, rule_ids, rules
 from tickwise.session import checkpoint_dir
 from tickwise.sources.text import job_output_dir, path_exists, read_lines_text, write_single_file
 from tickwise.tables import read_table
@@ -104,10 +104,11 @@ class AlertReplay:
     def leg_prices(self, unpriced: str = "defer") -> DataFrame:
         return portfolios.leg_prices_by_batch(self.registrations, self.prices, self.last_batch, unpriced)
 
+    def value_spans(self, unpriced: str = "defer") -> DataFrame:
+        return portfolios.portfolio_value_spans(self.registrations, self.quotes, self.prices, self.last_batch, unpriced)
+
     def portfolio_values(self, unpriced: str = "defer") -> DataFrame:
-        return portfolios.portfolio_values_from_changes(
-            self.registrations, self.quotes, self.prices, self.last_batch, unpriced
-        )
+        return portfolios.portfolio_values(self.value_spans(unpriced))
 
     # Alerts.
     @cached_property
@@ -124,7 +125,7 @@ class AlertReplay:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return rules.rising_edges(self.registry, self.observations)
+        return crossings.rising_edges(self.registry, crossings.observation_spans(self.quotes, self.value_spans()))
 
     @cached_property
     def fired(self) -> DataFrame:
@@ -132,7 +133,7 @@ class AlertReplay:
 
     @cached_property
     def fired_with_cooldown(self) -> DataFrame:
-        return alerts.fired_alerts_with_cooldown(self.edges.withColumn("kind_order", rules.kind_order()))
+        return alerts.fired_alerts_with_cooldown(self.edges)
 
 
 # ---------------------------------------------------------------- decoding jobs
