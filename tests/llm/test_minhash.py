@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 
 from tickwise.llm.minhash import linked_classes, near_copies, signature
+from tickwise.llm.ngram_join import distinct_documents
 from tickwise.llm.shingles import mix
 
 SCHEMA = "doc_id long, text string, cluster string, n long"  # two columns share names with inner ones
@@ -67,3 +68,10 @@ def test_only_pairs_with_a_leading_set_are_compared():
     sets = [np.arange(20, dtype=np.uint64)] * 3 + [np.arange(50, 60, dtype=np.uint64)]
     assert len(set(linked_classes(sets, np.array([True, False, False, False]), 80)[:3])) == 1
     assert len(set(linked_classes(sets, np.array([False, False, False, True]), 80))) == 4
+
+
+def test_dropping_copies_leaves_every_column_as_it_is(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(3, text, 70, "x"), (4, text, 71, "y"), (5, None, 72, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long, document string")
+    assert sorted(tuple(r) for r in distinct_documents(docs).collect()) == [rows[0], rows[2]]

@@ -2,8 +2,8 @@
 
 Natural text repeats its words, and both supported kinds of tokenizer treat what lies between single
 white-space characters on its own. So each distinct stretch is encoded once per worker and looked up
-afterwards; the ids equal those of encoding the whole text, which is what happens wherever a text
-has white space that can't be cut safely.
+afterwards; the ids equal those of encoding the whole text, which is what happens wherever white space
+meets other white space, as a byte-level tokenizer takes such runs together.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Callable
 from tickwise.llm.worker import kept_in_worker
 
 _MARKS = (".", ",")  # never joined to the letters before them
+_LATIN = "\u0250"  # letters below are letters to every tokenizer, and none but \u0130 becomes two characters in lower case
 _CACHED_CHARS = 10_000_000  # the lookup table starts anew beyond this many characters
 
 
@@ -26,7 +27,7 @@ def _byte_letters() -> list[str]:
 
 
 class _Encoder(dict):
-    """Stretch of text -> its ids as bytes, for byte-level BPE tokenizers."""
+    """Stretch of text -> its ids as bytes, for byte-level BPE tokenizers; None if it can't be cut out."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
@@ -45,17 +46,17 @@ class _Encoder(dict):
         """One run of letters, with or without a space before it: the model's own unit."""
         if self.normalizer:
             part = part.lower() if part.isascii() else self.normalizer.normalize_str(part)
-            if not part.isalpha():
-                return self.whole(part)
         coded = part.encode().decode("latin-1").translate(self.letters)
         return array("I", [x.id for x in self.model.tokenize(coded)]).tobytes()
 
-    def __missing__(self, part: str) -> bytes:
+    def __missing__(self, part: str) -> bytes | None:
         self.chars += len(part)
-        if part[-1:] in _MARKS and part[-2:-1].isalpha():
-            ids = self[part[:-1]] + self[part[-1]]
-        elif part.removeprefix(" ").isalpha():
-            ids = self.word(part)
+        letters = part.removeprefix(" ")
+        plain = letters.rstrip("".join(_MARKS))
+        if not self.drops_space and part != "\n" and (not letters or letters != letters.strip()):
+            ids = None  # white space next to other white space
+        elif plain.isalpha() and max(plain) < _LATIN and "\u0130" not in plain and len(letters) <= len(plain) + 1:
+            ids = self.word(part[:-1]) + self[part[-1]] if letters != plain else self.word(part)
         else:
             ids = self.whole(part)
         self[part] = ids
@@ -66,12 +67,14 @@ class _Encoder(dict):
             self.clear()
             self.chars = 0
         if self.drops_space:
-            parts = text.replace("\n", " ").split(" ")
-        elif "\0" in text or len(text.split()) != text.count(" ") + text.count("\n") + 1:
-            return self.whole(text)  # other white space, or several characters of it together
-        else:
-            parts = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
-        return b"".join(map(self.__getitem__, parts))
+            return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if "\0" in text:
+            return self.whole(text)
+        parts = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+        if text[0] in " \n":
+            parts = parts[1:]  # nothing stands before the first cut
+        found = [*map(self.__getitem__, parts)]
+        return self.whole(text) if None in found else b"".join(found)
 
 
 def encoder(path: str) -> Callable[[str | None], bytes]:

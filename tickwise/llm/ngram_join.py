@@ -337,12 +337,13 @@ def distinct_documents(
     Rows are told apart by a number of their own, so ids may repeat or be missing; a row without an id
     stays only if no similar one has an id. Texts without words are no copies of each other and all stay.
     """
-    row = "_row"
-    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    found = similar_documents(numbered, row, text_column, width, percent).select(F.col("doc_id").alias(row), "component_id")
-    first = F.min(F.struct(F.col(id_column).isNull(), id_column, row))[row]
-    kept = numbered.select(row, id_column).join(found, row).groupBy(found["component_id"]).agg(first.alias(row)).select(row)
-    return numbered.join(kept, row, "left_semi").select(docs.columns)
+    numbered = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))  # no name can clash in there
+    numbered = written(numbered, "numbered-documents")
+    texts = numbered.select("row", F.col("document")[text_column].alias("text"))
+    found = similar_documents(texts, "row", "text", width, percent).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row"))["row"]
+    kept = numbered.select("row", F.col("document")[id_column].alias("id")).join(found, "row").groupBy("component_id").agg(first.alias("row"))
+    return numbered.join(kept, "row", "left_semi").select("document.*")
 
 
 def similar_documents_4_grams(spark, sf_dir: str) -> DataFrame:
