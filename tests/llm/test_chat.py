@@ -29,3 +29,11 @@ def test_turns_without_a_conversation_id_are_one_conversation(spark):
     conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     found = {(r.conv_id, r.n_turns, r.loss_chars) for r in chat.formatted_digests(conversations).collect()}
     assert found == {(None, 2, 8), (large, 1, 0)}
+
+
+def test_replies_follow_their_links_whatever_their_ids(spark):
+    # Made-up threads: "m1" answers "m9"; in tree 2 three messages answer each other, and a fourth one of them.
+    rows = [(1, "m9", None), (1, "m1", "m9"), (1, "m5", "m1"), (2, "b", "c"), (2, "c", "d"), (2, "d", "b"), (2, "a", "c"), (3, "x", "x"), (3, "y", "gone")]
+    messages = spark.createDataFrame([(*r, "user", r[1], 1.0) for r in rows], "tree long, node string, parent string, role string, text string, score double")
+    found = sorted((r.tree, [t for _, t in chat.read_turns(r.formatted)]) for r in chat.format_reply_trees(messages, 9).collect())
+    assert found == [(1, ["m9", "m1", "m5"]), (2, ["b", "d", "c", "a"]), (3, ["x"]), (3, ["y"])]

@@ -57,22 +57,37 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
+def _jumps(replies: DataFrame, longest: int) -> list[DataFrame]:
+    """Tables that lead 1, 2, 4 ... replies up, until no way is that long or ``longest`` is reached.
+
+    ``least`` is the smallest message on the way, the one arrived at left out.
+    """
+    jumps = [written(replies.withColumn("least", F.col("node")), "replies")]
+    while 1 << (len(jumps) - 1) < longest and not jumps[-1].isEmpty():
+        last = jumps[-1]
+        further = last.select("tree", F.col("node").alias("parent"), F.col("parent").alias("next"), F.col("least").alias("then"))
+        both = last.join(further, ["tree", "parent"]).select("tree", "node", F.col("next").alias("parent"), F.least("least", "then").alias("least"))
+        jumps.append(written(both, "replies"))
+    return jumps
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """``(tree, leaf, node, distance)``: every message on the way from each leaf to its root.
 
-    ``messages`` has ``tree, node, parent``. Replies come after what they answer; a message whose parent is
-    null, missing or not before it is a root.
+    ``messages`` has ``tree, node, parent``. A message whose parent is null or missing is a root. Where
+    messages answer each other in a circle, the smallest of them counts as a root.
     """
     nodes = messages.select("tree", "node", "parent")
-    up = nodes.filter("parent < node").join(nodes.select("tree", F.col("node").alias("parent")), ["tree", "parent"]).select("tree", "node", "parent")
-    jumps = [written(up, "replies")]
-    while not jumps[-1].isEmpty():
-        last = jumps[-1]
-        further = last.select("tree", F.col("node").alias("parent"), F.col("parent").alias("next"))
-        jumps.append(written(last.join(further, ["tree", "parent"]).select("tree", "node", F.col("next").alias("parent")), "replies"))
+    up = nodes.join(nodes.select("tree", F.col("node").alias("parent")).distinct(), ["tree", "parent"]).select("tree", "node", "parent")
+    largest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    jumps = _jumps(up, largest)
+    if not jumps[-1].isEmpty():  # ways longer than their tree lead into circles, and end there
+        circles = jumps[-1].select("tree", F.col("parent").alias("node")).distinct()
+        roots = jumps[-1].join(circles, ["tree", "node"]).filter("node = least").select("tree", "node")
+        jumps = _jumps(up.join(roots, ["tree", "node"], "left_anti"), largest)
     leaves = nodes.join(jumps[0].select("tree", F.col("parent").alias("node")), ["tree", "node"], "left_anti")
     paths = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("distance"))
-    for k in reversed(range(len(jumps) - 1)):
+    for k in reversed(range(len(jumps))):
         further = paths.join(jumps[k], ["tree", "node"]).select("tree", "leaf", F.col("parent").alias("node"), F.col("distance") + (1 << k))
         paths = written(paths.unionByName(further.toDF(*paths.columns)), "reply-paths")
     return paths

@@ -3,7 +3,7 @@
 All rolling 3-word grams of the documents are joined to the places where license templates have them. Grams
 that agree on the offset between document and template lie on one diagonal; votes are counted per
 diagonal, neighbouring diagonals are merged, since a word more or less only shifts the rest, and spans with
-enough of the template's grams are matches. Only joined grams are ever shuffled.
+enough of the template's grams are matches. Where several notices read the same span, the closest one has it. Only joined grams are ever shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 GRAM = 3
 MIN_SHARE = 0.6  # of a template's grams, for a match that isn't word for word
 SHIFT = 2  # offsets that far apart still belong together
+RIVALS = 8  # notices that begin within so many words of each other are readings of the same span
 
 # Phrases whose places are counted, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -31,6 +32,9 @@ NOTICES = {
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
     "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noderivatives 4 0 international license": "cc-by-nd",
+    "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license": "cc-by-nc-nd",
 }
 
 
@@ -80,8 +84,10 @@ def license_mentions(docs: DataFrame, id_column: str = "doc_id", text_column: st
         .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("grams")))
     )
     base = F.col("phrase") & (F.col("votes") == F.col("grams"))
-    close = ~F.col("phrase") & (F.col("share") >= MIN_SHARE) & (F.col("high") - F.col("low") <= 2 * F.col("grams"))
-    match = (F.col("template") >= 0) & (base | close)
+    close = ~F.col("phrase") & (F.col("template") >= 0) & (F.col("share") >= MIN_SHARE) & (F.col("high") - F.col("low") <= 2 * F.col("grams"))
+    around = Window.partitionBy("row").orderBy("low").rangeBetween(-RIVALS, RIVALS)
+    merged = merged.withColumn("best", F.max(F.when(close, F.struct("share", "votes", "template"))).over(around))
+    match = (F.col("template") >= 0) & (base | (close & (F.col("best.template") == F.col("template"))))
     span = F.struct("label", F.col("low").alias("from"), (F.col("high") + GRAM).alias("to"), "share")
     listed = lambda which: F.concat_ws(",", F.array_sort(F.collect_set(F.when(which, F.col("label")))))
     return merged.groupBy("row", "doc_id", "n_words").agg(
