@@ -28,14 +28,16 @@ def start_tick_preview(
     max_files_per_trigger: int | None = None,
     n: int = PREVIEW_ROWS,
     show: bool = True,
+    file_format: str = "parquet",
 ):
-    ticks = decode.accepted_ticks(decode.decode_ticks(watch_lines(spark, ticks_folder, max_files_per_trigger)))
+    ticks = decode.accepted_ticks(decode.decode_ticks(watch_lines(spark, ticks_folder, max_files_per_trigger, file_format)))
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         preview = tick_preview(batch, n).orderBy("batch_id", "rank")
         preview.write.mode("overwrite").parquet(os.path.join(output, f"epoch={epoch_id}"))
         if show:
-            preview.show(preview.count(), truncate=False)
+            for row in stored_preview(spark, os.path.join(output, f"epoch={epoch_id}")).toLocalIterator():  # a part at a time
+                print(*row, sep="\t")
 
     return (
         ticks.writeStream.foreachBatch(each_batch)
