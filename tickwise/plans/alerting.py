@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import alerts, crossings, decode, portfolios, quotes, rule_ids, rules
+from tickwise.operators import alerts, crossings, decode, feed_audit, portfolios, quotes, rule_ids, rules
 from tickwise.session import checkpoint_dir
 from tickwise.sources.text import job_output_dir, path_exists, read_lines_text, write_single_file
 from tickwise.tables import read_table
@@ -180,6 +180,12 @@ def input_rejects(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def tick_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per tick file and batch: rejected lines, re-sent and late ticks, and quotes that old ticks overwrote."""
+    r = AlertReplay(spark, root)
+    return feed_audit.tick_file_audit(decode.decode_ticks(distinct_lines(r.tick_lines)), r.quotes)
+
+
 # ---------------------------------------------------------------- quotes and rules
 
 

@@ -22,7 +22,7 @@ GROUPS = {
         "leg_registration_prices", "unpriced_legs", "registration_quotes", "leg_prices_by_batch",
         "portfolio_values", "portfolio_values_drop_unpriced", "instrument_observations",
         "rule_evaluations", "alert_states", "replay_alerts", "replay_alerts_cooldown",
-        "alert_notifications", "rule_id_assignment",
+        "alert_notifications", "rule_id_assignment", "tick_file_audit",
     ],
     "bars": ["bar_line_parse", "latest_bars", "seed_ticks", "seed_tick_file", "tick_budget"],
     "ingest": ["listing_symbols", "symbol_directory", "alpha_symbols", "symbol_chunks", "backfill_requests"],
