@@ -16,7 +16,7 @@ BASE = " ".join(f"word{i}" for i in range(120))
 TEXTS = [
     (1, BASE), (2, BASE + " tail"), (3, BASE.upper()), (4, BASE.replace("word60", "other")), (5, None), (6, ""), (7, "two words"),
     (8, "two words"), (9, "x" * 5000), (10, " \n\t "), (11, "é ü 日本 " * 400), (12, BASE), (12, BASE), (None, BASE), (13, "a  b\n\nc </s> <|endoftext|>"),
-]
+]
 
 
 @pytest.fixture(scope="module")

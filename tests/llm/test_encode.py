@@ -12,7 +12,7 @@ from tickwise.llm.encode import encoder
 PIECES = [
     "a", "B", "word", "Straße", "É", "é", "İ", "TARİHİ", "ΟΔΟΣ", "日本", "ﬁ", "ǅ", "ª", "7", "12", "'s", "'LL", ".", ",", "..", "!?", "_",
     " ", " ", " ", "\n", "\n", "\t", "\r\n", "\xa0", " ", "​", "　", "\x1c", "\x85", "\0", "</s>", "<|endoftext|>", "̇", "😀", "x.y",
-]
+]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])

@@ -97,7 +97,7 @@ def license_mentions(docs: DataFrame, id_column: str = "doc_id", text_column: st
         listed(match & base).alias("base_labels"), listed(match).alias("labels"),
         F.coalesce(F.max(F.when(match, F.col("share"))), F.lit(0.0)).alias("score"),
         F.array_sort(F.collect_list(F.when(match, span))).alias("spans"),
-    ).drop("row")
+    ).drop("row")
 
 
 def document_licenses(spark, sf_dir: str) -> DataFrame:

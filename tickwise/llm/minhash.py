@@ -167,7 +167,7 @@ def _exact_links(texts: DataFrame, members: DataFrame, width: int, percent: int,
     first = _compare(
         sets.select("doc", "cluster", F.lit(0).alias("lead"), leads.alias("leads"), "shingles", F.explode(everywhere).alias("block")),
         percent, "minhash-first-links",
-    )
+    )
     large = dealt.filter("blocks > 1")
     if large.isEmpty():
         return first
@@ -188,7 +188,7 @@ def _exact_links(texts: DataFrame, members: DataFrame, width: int, percent: int,
             "doc", "cluster", F.expr("CAST(pmod(xxhash64(doc, 1), leads) AS INT)").alias("lead"), F.lit(True).alias("leads"), "shingles",
             F.explode(F.expr("sequence(1, blocks - 1)")).alias("block"),
         )
-    )
+    )
     following = (
         sets.filter("block > 0")
         .join(groups, "cluster")
@@ -200,7 +200,7 @@ def _exact_links(texts: DataFrame, members: DataFrame, width: int, percent: int,
 def near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80,
     rows: int = ROWS, bands: int = BANDS, block_docs: int = BLOCK_DOCS,
-) -> DataFrame:
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     Texts link when their sets of distinct word shingles reach ``percent`` of Jaccard similarity;
@@ -230,7 +230,7 @@ def near_copies(
     return linked.unionByName(alone).select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id",
         F.coalesce(F.col("doc") == F.col("component_id"), F.lit(True)).alias("kept"),
-    )
+    )
 
 
 def near_copies_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def _prefixes(counts: np.ndarray, width: int, percent: int) -> Callable:
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values),
                 ],
                 ["doc", "n", "signature", "spread", "prefix"],
-            )
+            )
 
     return run
 
@@ -258,7 +258,7 @@ def _ngram_sets(width: int) -> Callable:
 def similar_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80,
     block_ngrams: int = BLOCK_NGRAMS, block_docs: int = BLOCK_DOCS,
-) -> DataFrame:
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links, the document's own without any;
@@ -319,7 +319,7 @@ def similar_documents(
             F.col("n").alias("size"), F.col("signature").alias("set"), F.coalesce("component", "rep").alias("component_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
-    )
+    )
     linked = usable.join(classes, (F.col("n") == F.col("size")) & (F.col("signature") == F.col("set")))
     alone = sets.filter("n = 0 OR doc IS NULL").select("doc", "n", F.col("doc").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
     return (

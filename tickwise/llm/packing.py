@@ -159,7 +159,7 @@ def _places(fillings: list[tuple[tuple[int, ...], int]], offsets: np.ndarray, sa
 def pack_documents(
     docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text",
     capacity: int = SEQUENCE_LENGTH, end_id: int = END_ID,
-) -> DataFrame:
+) -> DataFrame:
     """``(doc_id, piece, start, length, ids, sequence_id, offset)``, one row per piece of a document.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit integers; the end id closes
@@ -171,7 +171,7 @@ def pack_documents(
         texts.mapInArrow(_pieces(tokenizer, capacity, end_id), "doc_id long, piece int, start long, length int, ids binary")
         .withColumn("row", F.monotonically_increasing_id()),
         "token-pieces",
-    )
+    )
     shared = pieces.filter(F.col("length") < capacity).select("row", "length", F.expr(f"CAST(pmod(xxhash64(row), {_SALTS}) AS INT)").alias("salt"))
     sizes = np.zeros((capacity, _SALTS), np.int64)
     for length, salt, n in shared.groupBy("length", "salt").count().collect():  # capacity x salts rows at most
@@ -188,7 +188,7 @@ def pack_documents(
             pieces.filter(F.col("length") == capacity)
             .withColumns({"sequence_id": -1 - F.col("row"), "offset": F.lit(0).cast("long")}).select(columns)
         )
-    )
+    )
 
 
 def packed_documents(spark, sf_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def repeated_words(words: Column) -> Column:
             _let(ranked, places), start,
             lambda a, i: F.struct((a["n"] + F.least(F.lit(WINDOW_WORDS), i - a["last"])).alias("n"), i.alias("last")),
             lambda a: a["n"],
-        )
+        )
 
     def count(w: Column) -> Column:
         windows = F.sequence(F.lit(0), F.size(w) - WINDOW_WORDS)
@@ -133,7 +133,7 @@ def with_verdicts(measured: DataFrame) -> DataFrame:
     return (
         measured.withColumns({"base_failed": _base_failed(m), "class_distance": nearest(0), "common_distance": nearest(1)})
         .withColumn("kept", ~F.col("base_failed") & usual & known & (~far | (m["words"]["n_words"] < MIN_WORDS_FOR_COMMON)))
-    )
+    )
 
 
 def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
@@ -146,7 +146,7 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return with_verdicts(written(texts, "text-measures")).select(
         "doc_id", "m.words.n_words", (F.col("m.n_chars") - F.col("m.classes")[2]).cast("long").alias("word_chars"), "m.n_symbols", "m.n_dup_lines",
         "m.words.n_repeat_words", "base_failed", "kept", "class_distance", "common_distance",
-    )
+    )
 
 
 def good_documents(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:

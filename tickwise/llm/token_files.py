@@ -107,7 +107,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         pa.array(row["lengths"], pa.int64()), pa.array(parts, pa.binary()),
                     ],
                     ["doc_id", "start", "n_tokens", "ids"],
-                )
+                )
 
     rows = spark.read.schema(_ROW).parquet(f"{path}/ids")
     index = spark.read.schema("part int, number int, first_id long, n_ids long").parquet(f"{path}/index").drop("n_ids")
