@@ -36,11 +36,11 @@ def observation_spans(quotes: DataFrame, value_spans: DataFrame) -> DataFrame:
     portfolios = value_spans.join(quoted, value_spans["portfolio"] == quoted["symbol"], "left").select(
         F.col("portfolio").alias("symbol"), F.lit(0).alias("kind_order"), F.explode(starts).alias("start"),
         "valid_to", in_turns.alias("in_turns"), F.col("value").alias("price"), F.lit(1.0).alias("volume"),
-    )
+    )
     portfolios = portfolios.select(
         "symbol", "kind_order", F.col("start").alias("batch_id"), F.when(F.col("in_turns"), F.col("start")).otherwise(F.col("valid_to")).alias("valid_to"),
         "price", "volume",
-    )
+    )
     return portfolios.unionByName(
         quotes.select(
             "symbol", F.lit(1).alias("kind_order"), "batch_id", F.col("batch_id").alias("valid_to"), "price", F.col("volume").cast("double").alias("volume")
@@ -105,11 +105,11 @@ def crossed_thresholds(registry: DataFrame, spans: DataFrame) -> DataFrame:
     observed = spans.join(in_use, "symbol").select(
         "symbol", "field", "op", value.alias("value"), F.when(F.col("op") == ">", 0).otherwise(2).alias("tie"),
         "batch_id", "kind_order", "valid_to", F.lit(None).cast("bigint").alias("alert_id"),
-    )
+    )
     thresholds = usable.select(
         "symbol", "field", "op", F.col("threshold").alias("value"), F.lit(1).alias("tie"),
         F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("int").alias("kind_order"), F.lit(None).cast("bigint").alias("valid_to"), "alert_id",
-    )
+    )
     placed = with_running_count(observed.unionByName(thresholds), _PLACE, F.col("alert_id").isNotNull(), "place")
     moves = (
         placed.filter("alert_id IS NULL")
