@@ -1,4 +1,4 @@
-"""Alert state over rule evaluations: rising edges, cooldown and notifications."""
+"""Fired alerts from the rising edges of rules, with or without a cooldown, and notifications."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tickwise.functions.batches import BATCH_INTERVAL_MS
 from tickwise.functions.records import number_text
@@ -28,47 +27,11 @@ FIRED_COLUMNS = [
 NOTIFICATION_SUBJECT = "Alert triggered!"
 
 
-def _kind_order():
-    # A portfolio observation is evaluated before a symbol observation of the same batch.
-    return F.when(F.col("kind") == "portfolio", F.lit(0)).otherwise(F.lit(1))
-
-
 def fired_from_edges(edges: DataFrame) -> DataFrame:
     """Fired alerts from :func:`tickwise.operators.crossings.rising_edges`."""
     return fired_alerts(edges.withColumn("fired", F.lit(True)))
 
 
-def _rule_window(columns):
-    # Evaluations from the salted join are clustered by (symbol, salt); the salt
-    # is a function of alert_id, so keying the window on it as well keeps that
-    # clustering and avoids another shuffle.
-    keys = ["symbol", "salt", "alert_id"] if "salt" in columns else ["symbol", "alert_id"]
-    return Window.partitionBy(*keys).orderBy("batch_id", "kind_order")
-
-
-def alert_states(evaluations: DataFrame) -> DataFrame:
-    """Per rule, in batch order: ``active`` = hit, ``fired`` on false -> true (a first match
-    counts), ``last_triggered_ms`` = time of the latest firing so far.
-
-    Windows are per rule, so a rule's history (at most one row per batch and
-    kind) is the largest unit of work.
-    """
-    w = _rule_window(evaluations.columns)
-    ordered = evaluations.withColumn("kind_order", _kind_order())
-    prev_hit = F.lag("hit").over(w)
-    fired = F.col("hit") & (prev_hit.isNull() | ~prev_hit)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ordered.withColumn("fired", fired)
-        .withColumn("prev_batch", F.lag("batch_id").over(w))
-        .withColumn(
-            "last_triggered_ms",
-            F.max(F.when(F.col("fired"), F.col("batch_id"))).over(running) * F.lit(BATCH_INTERVAL_MS),
-        )
-        .withColumn("active", F.col("hit"))
-    )
-
-
 def fired_alerts(states: DataFrame) -> DataFrame:
     """Evaluations that fired, with the rule's registered definition."""
     return states.filter("fired").select(
@@ -115,17 +78,13 @@ def _cooldown_chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fired_alerts_with_cooldown(edges: DataFrame) -> DataFrame:
     """Firings when an active rule is not re-evaluated until ``delay_ms`` has passed since it fired.
 
-    ``edges`` are the rule's rising edges with the batch of the evaluation
-    before each (``prev_batch``), e.g. from ``rising_edges``. Only rising
-    edges can fire, so the sequential part runs over edges alone: they are
-    clustered by rule, sorted by batch within each partition (a spillable
-    sort) and scanned once in Arrow batches.
+    ``edges`` are the rules' rising edges with the batch of the evaluation
+    before each (``prev_batch``), as ``rising_edges`` gives them: those of a
+    rule follow each other in batch order. Only rising edges can fire, so the
+    sequential part scans edges alone, once, in Arrow batches.
     """
-    edges = edges.select(
-        "symbol", "alert_id", "batch_id", "kind_order", "prev_batch", "delay_ms", "email", "op", "field", "threshold"
-    )
-    ordered = edges.repartition("symbol", "alert_id").sortWithinPartitions("symbol", "alert_id", "batch_id", "kind_order")
-    chosen = ordered.mapInPandas(_cooldown_chain, schema=edges.schema)
+    edges = edges.select("symbol", "alert_id", "batch_id", "prev_batch", "delay_ms", "email", "op", "field", "threshold")
+    chosen = edges.mapInPandas(_cooldown_chain, schema=edges.schema)
     return fired_alerts(chosen.withColumn("fired", F.lit(True)))
 
 

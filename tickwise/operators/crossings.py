@@ -1,128 +1,229 @@
-"""Fired rules found by the thresholds that a price or volume moves across.
+"""Rules run over the observations of their instrument.
 
-Thresholds are sorted once. Every observation is placed among them, and what lies between its place and that
-of the observation before are the rules it turned true. Work grows with rules, observations and alerts, not
-with their pairs, and a range sort deals a heavily watched instrument to many tasks.
+An instrument's observations come as arrays (:mod:`tickwise.operators.series`) to each group of at most about
+``RULES_PER_GROUP`` of its rules, so a heavily watched instrument is shared by many tasks and no pair of rule and
+observation is ever sorted or moved.
 
-A portfolio keeps its value through quiet batches, so it comes as spans of batches instead of one
-observation for each.
+To find what fires, thresholds are sorted and every observation is placed among them: what lies between its
+place and that of the observation before are the rules it turned true. That work grows with rules, observations
+and alerts, not with their pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tickwise.functions.rules import rule_matches
-from tickwise.session import checkpoint_dir
+from tickwise.functions.batches import BATCH_INTERVAL_MS
+from tickwise.operators.series import array_of, packed
 
-_PLACE = ["symbol", "field", "op", "value", "tie"]
+RULES_PER_GROUP = 2000
+_PAIRS_AT_ONCE = 1_000_000
 
+_RULE = ["alert_id", "registered_batch", "email", "delay_ms", "op", "field", "threshold"]
+PORTFOLIO, SYMBOL = 0, 1  # a portfolio is observed before a symbol of the same batch
 
-def observation_spans(quotes: DataFrame, value_spans: DataFrame) -> DataFrame:
-    """``(symbol, kind_order, batch_id, valid_to, price, volume)``: what an instrument showed, and until when.
 
-    A symbol is observed when it is quoted, a portfolio in every batch of its span. Where a portfolio has
-    the name of a quoted symbol, the two take turns, so each of its batches is a span of its own.
-    """
-    quoted = quotes.select("symbol").distinct().withColumn("quoted", F.lit(True))
-    in_turns = F.col("quoted").isNotNull()
-    starts = F.when(in_turns, F.sequence("batch_id", "valid_to")).otherwise(F.array("batch_id"))
-    portfolios = value_spans.join(quoted, value_spans["portfolio"] == quoted["symbol"], "left").select(
-        F.col("portfolio").alias("symbol"), F.lit(0).alias("kind_order"), F.explode(starts).alias("start"),
-        "valid_to", in_turns.alias("in_turns"), F.col("value").alias("price"), F.lit(1.0).alias("volume"),
-    )
-    portfolios = portfolios.select(
-        "symbol", "kind_order", F.col("start").alias("batch_id"), F.when(F.col("in_turns"), F.col("start")).otherwise(F.col("valid_to")).alias("valid_to"),
-        "price", "volume",
-    )
-    return portfolios.unionByName(
-        quotes.select(
-            "symbol", F.lit(1).alias("kind_order"), "batch_id", F.col("batch_id").alias("valid_to"), "price", F.col("volume").cast("double").alias("volume")
-        )
-    )
+class Seen:
+    """Observations of one instrument in order; each holds from ``batch`` up to ``until``."""
 
+    def __init__(self, parts: list[tuple], each_batch: bool) -> None:
+        kinds = {part[0] for part in parts}
+        columns = [[], [], [], [], []]
+        for kind, at, price, volume, ends in parts:
+            until = at if ends is None else np.append(at[1:] - 1, ends)
+            if kind == PORTFOLIO and (each_batch or len(kinds) > 1):  # the two kinds take turns
+                times = until - at + 1
+                at, price = np.repeat(at, times) + _counted(times), np.repeat(price, times)
+                until = at
+            volume = np.ones(len(at)) if volume is None else volume.astype(np.float64)
+            for column, values in zip(columns, (at, until, np.full(len(at), kind), price, volume)):
+                column.append(values)
+        batch, until, kind, price, volume = map(np.concatenate, columns)
+        order = np.lexsort((kind, batch))
+        self.batch, self.until, self.kind = batch[order], until[order], kind[order]
+        self.values = {"P": price[order], "V": volume[order]}
 
-def with_running_count(df: DataFrame, order_by: list[str], counted: Column, name: str) -> DataFrame:
-    """Add how many ``counted`` rows there are up to each row, itself included, in the order of all rows.
 
-    Rows are sorted by range and counted within their partition; the partitions before add one number each.
-    """
-    local = [f for f in df.schema.fields]
-    checkpoint_dir(df.sparkSession)
+def _counted(times: np.ndarray) -> np.ndarray:
+    """0, 1, ... ``times[0]`` - 1, 0, 1, ... ``times[1]`` - 1, and so on."""
+    return np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            so_far = total + np.cumsum(batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False).astype(np.int64))
-            total = int(so_far[-1]) if len(so_far) else total
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(so_far)], [*batch.schema.names[:-1], name])
 
-    ordered = df.withColumn(name, counted).repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in local), f"{name} bigint"])
-    tagged = ordered.mapInArrow(add, schema).withColumn("_part", F.spark_partition_id()).checkpoint()
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tagged.groupBy("_part").agg(F.max(name).alias("_rows")).select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    return tagged.join(F.broadcast(offsets), "_part").withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before")
+def observed_series(quotes: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Quotes of symbols and :func:`tickwise.operators.series.portfolio_series` in one shape."""
+    symbols = packed(quotes, ["price", "volume"]).withColumns({"kind": F.lit(SYMBOL), "ends": F.lit(None).cast("bigint")})
+    valued = portfolios.withColumnRenamed("portfolio", "symbol").withColumns({"kind": F.lit(PORTFOLIO), "volume": F.lit(None).cast("array<bigint>")})
+    return symbols.unionByName(valued)
 
 
-def first_evaluations(registry: DataFrame, spans: DataFrame) -> DataFrame:
-    """Rules that match at their first observation at or after registration.
+def over_rules(
+    registry: DataFrame, observed: DataFrame, run: Callable[[pa.Table, Seen], Iterator[dict[str, pa.Array]]], schema: str, each_batch: bool = False
+) -> DataFrame:
+    """Rows that ``run`` makes of a group of rules and the observations of their instrument.
 
-    Only the distinct registration batches of an instrument are lined up with its observations.
+    ``schema`` starts with ``symbol string``, which is added here. With ``each_batch`` a portfolio is one
+    observation in every batch, else one for each value.
+    """
+    registry = registry.filter("registered_batch IS NOT NULL")
+    groups = registry.groupBy("symbol").agg(F.ceil(F.count(F.lit(1)) / RULES_PER_GROUP).alias("groups"))
+    rules = registry.join(groups, "symbol").withColumn("group", F.pmod(F.xxhash64("alert_id"), F.col("groups")).cast("int"))
+    fanned = observed.join(groups, "symbol").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups").cast("int") - 1)))
+    rows = rules.select("symbol", "group", *_RULE).unionByName(fanned.drop("groups"), allowMissingColumns=True)
+    names = [column.strip().split(" ")[0] for column in schema.split(",")]
+
+    def of_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rules, parts = [], []
+        for batch in batches:
+            series = batch.column("batches")
+            if series.null_count:
+                rules.append(batch.select(_RULE).filter(series.is_null()))
+            at, price, volume, kind, ends = (batch.column(c) for c in ("batches", "price", "volume", "kind", "ends"))
+            for row in np.flatnonzero(series.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                own = array_of(volume, row) if volume[row].is_valid else None
+                parts.append((kind[row].as_py(), array_of(at, row), array_of(price, row), own, ends[row].as_py()))
+        if not rules or not parts:
+            return
+        for columns in run(pa.Table.from_batches(rules).combine_chunks(), Seen(parts, each_batch)):
+            size = len(next(iter(columns.values())))
+            columns["symbol"] = pa.repeat(key[0], size)
+            yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
+
+    return rows.groupBy("symbol", "group").applyInArrow(of_group, schema)
+
+
+def _numbers(rules: pa.Table, name: str) -> np.ndarray:
+    return rules.column(name).to_numpy()
+
+
+def _by_condition(rules: pa.Table) -> Iterator[tuple[str, str, np.ndarray]]:
+    """``(field, op, rows)`` of the rules that can match."""
+    field, op = (np.array(rules.column(c).to_pylist(), dtype=object) for c in ("field", "op"))
+    for f in ("P", "V"):
+        for o in ("<", ">"):
+            rows = np.flatnonzero((field == f) & (op == o))
+            if len(rows):
+                yield f, o, rows
+
+
+def _edges(rules: pa.Table, seen: Seen) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(rule, observation, is_first)`` of every evaluation at which a rule becomes true."""
+    registered, threshold = _numbers(rules, "registered_batch"), _numbers(rules, "threshold")
+    first = np.searchsorted(seen.until, registered)  # the first observation that each rule meets
+    found = []
+    for field, op, rows in _by_condition(rules):
+        rows = rows[np.argsort(threshold[rows], kind="stable")]
+        limits, value = threshold[rows], seen.values[field]
+        met = rows[first[rows] < len(value)]
+        hit = value[first[met]] > threshold[met] if op == ">" else value[first[met]] < threshold[met]
+        found.append((met[hit], first[met[hit]], np.ones(hit.sum(), bool)))
+        # True strictly beyond the threshold: of ">" those before the place, of "<" those from the place on.
+        place = np.searchsorted(limits, value, "left" if op == ">" else "right")
+        low, high = (place[:-1], place[1:]) if op == ">" else (place[1:], place[:-1])
+        times = np.maximum(high - low, 0)
+        ends = np.cumsum(times)
+        start = 0
+        while start < len(times):  # in parts, as rules that are registered later drop out
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + _PAIRS_AT_ONCE, "right")))
+            part = times[start:stop]
+            at = np.repeat(np.arange(start + 1, min(stop, len(times)) + 1), part)
+            rule = rows[np.repeat(low[start:stop], part) + _counted(part)]
+            known = first[rule] < at
+            found.append((rule[known], at[known], np.zeros(known.sum(), bool)))
+            start = stop
+    if not found:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool)
+    rule, at, is_first = map(np.concatenate, zip(*found))
+    order = np.lexsort((at, rule))
+    return rule[order], at[order], is_first[order]
+
+
+def rising_edges(registry: DataFrame, observed: DataFrame) -> DataFrame:
+    """Every evaluation at which a rule becomes true, with the batch of the evaluation before (``prev_batch``).
+
+    The edges of a rule follow each other in batch order, in one partition.
     """
-    seen = F.struct("batch_id", "kind_order", "price", "volume")
-    none = F.lit(None).cast(spans.select(seen.alias("s")).schema["s"].dataType)
-    registered = registry.select("symbol", F.col("registered_batch").alias("at"), F.lit(1).alias("asks"), F.lit(0).alias("kind_order"), none.alias("s"))
-    lined_up = registered.distinct().unionByName(spans.select("symbol", F.col("valid_to").alias("at"), F.lit(0).alias("asks"), "kind_order", seen.alias("s")))
-    backwards = Window.partitionBy("symbol").orderBy(F.desc("at"), "asks", F.desc("kind_order"))
-    first = (
-        lined_up.withColumn("s", F.last("s", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .filter("asks = 1 AND s IS NOT NULL")
-        .select("symbol", F.col("at").alias("registered_batch"), "s.*")
+
+    def run(rules: pa.Table, seen: Seen) -> Iterator[dict[str, pa.Array]]:
+        rule, at, is_first = _edges(rules, seen)
+        batch = np.maximum(seen.batch[at], _numbers(rules, "registered_batch")[rule])
+        before = pa.array(seen.until[at - 1], mask=is_first)
+        for i in range(0, len(rule), 100_000):
+            part = slice(i, i + 100_000)
+            own = rules.take(pa.array(rule[part])).combine_chunks()
+            columns = {name: own.column(name).combine_chunks() for name in _RULE}
+            yield columns | {"batch_id": pa.array(batch[part]), "prev_batch": before[part]}
+
+    schema = (
+        "symbol string, alert_id bigint, registered_batch bigint, email string, delay_ms bigint, op string, field string, "
+        "threshold double, batch_id bigint, prev_batch bigint"
     )
-    hit = rule_matches(F.col("field"), F.col("op"), F.col("threshold"), F.col("price"), F.col("volume"))
-    return (
-        registry.join(first, ["symbol", "registered_batch"])
-        .filter(hit)
-        .withColumns({"batch_id": F.greatest("batch_id", "registered_batch"), "prev_batch": F.lit(None).cast("bigint")})
-        .drop("price", "volume")
+    return over_rules(registry, observed, run, schema)
+
+
+def _hits(rules: pa.Table, seen: Seen) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(rules, met, hit, fired)``, the last three with a row for each rule and a column for each observation."""
+    registered, threshold = _numbers(rules, "registered_batch"), _numbers(rules, "threshold")
+    first = np.searchsorted(seen.batch, registered)
+    condition = np.full(len(registered), None, dtype=object)
+    for field, op, rows in _by_condition(rules):
+        condition[rows] = field + op
+    size = max(1, _PAIRS_AT_ONCE // len(seen.batch))
+    for i in range(0, len(registered), size):
+        rows = np.arange(i, min(i + size, len(registered)))
+        met = np.arange(len(seen.batch)) >= first[rows, None]
+        hit = np.zeros(met.shape, bool)
+        for field in ("P", "V"):
+            for op, compare in (("<", np.less), (">", np.greater)):
+                own = condition[rows] == field + op
+                hit[own] = compare(seen.values[field], threshold[rows[own], None])
+        hit &= met
+        fired = hit.copy()
+        fired[:, 1:] &= ~hit[:, :-1]
+        yield rows, met, hit, fired
+
+
+def evaluations(registry: DataFrame, observed: DataFrame) -> DataFrame:
+    """Every rule at every observation from its registration on: did it match, did it fire, and when did it last fire.
+
+    ``active`` is whether it matches; ``fired`` marks a match after none, or a first one; ``last_triggered_ms``
+    is the time of the latest firing so far.
+    """
+
+    def run(rules: pa.Table, seen: Seen) -> Iterator[dict[str, pa.Array]]:
+        ids = _numbers(rules, "alert_id")
+        for rows, met, hit, fired in _hits(rules, seen):
+            rule, at = np.nonzero(met)
+            latest = np.maximum.accumulate(np.where(fired, np.arange(len(seen.batch)), -1), axis=1)[met]
+            yield {
+                "alert_id": pa.array(ids[rows[rule]]), "batch_id": pa.array(seen.batch[at]), "place": pa.array(seen.kind[at].astype(np.int8)),
+                "active": pa.array(hit[met]), "fired": pa.array(fired[met]),
+                "last_triggered_ms": pa.array(seen.batch[latest] * BATCH_INTERVAL_MS, mask=latest < 0),
+            }
+
+    schema = "symbol string, alert_id bigint, batch_id bigint, place tinyint, active boolean, fired boolean, last_triggered_ms bigint"
+    kind = F.when(F.col("place") == PORTFOLIO, "portfolio").otherwise("symbol")
+    return over_rules(registry, observed, run, schema, each_batch=True).select(
+        "symbol", "alert_id", "batch_id", kind.alias("kind"), "active", "fired", "last_triggered_ms"
     )
 
 
-def crossed_thresholds(registry: DataFrame, spans: DataFrame) -> DataFrame:
-    """Rules that an observation turned true after the one before it left them false."""
-    usable = registry.filter("op IN ('<', '>') AND field IN ('P', 'V')")
-    in_use = usable.select("symbol", "field", "op").distinct()
-    per_instrument = Window.partitionBy("symbol", "field", "op").orderBy("batch_id", "kind_order")
-    value = F.when(F.col("field") == "P", F.col("price")).otherwise(F.col("volume"))
-    # A rule is true strictly beyond its threshold: observations stand before equal thresholds of ">", and after those of "<".
-    observed = spans.join(in_use, "symbol").select(
-        "symbol", "field", "op", value.alias("value"), F.when(F.col("op") == ">", 0).otherwise(2).alias("tie"),
-        "batch_id", "kind_order", "valid_to", F.lit(None).cast("bigint").alias("alert_id"),
-    )
-    thresholds = usable.select(
-        "symbol", "field", "op", F.col("threshold").alias("value"), F.lit(1).alias("tie"),
-        F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("int").alias("kind_order"), F.lit(None).cast("bigint").alias("valid_to"), "alert_id",
-    )
-    placed = with_running_count(observed.unionByName(thresholds), _PLACE, F.col("alert_id").isNotNull(), "place")
-    moves = (
-        placed.filter("alert_id IS NULL")
-        .withColumns({"before": F.lag("place").over(per_instrument), "prev_batch": F.lag("valid_to").over(per_instrument)})
-        .filter("(op = '>' AND place > before) OR (op = '<' AND place < before)")
-        .select("batch_id", "kind_order", "prev_batch", F.explode(F.sequence(F.least("place", "before") + 1, F.greatest("place", "before"))).alias("place"))
-    )
-    crossed = moves.join(placed.filter("alert_id IS NOT NULL").select("place", "symbol", "alert_id"), "place")
-    return crossed.join(registry, ["symbol", "alert_id"]).filter("registered_batch <= prev_batch").drop("place")
+def evaluation_counts(registry: DataFrame, observed: DataFrame) -> DataFrame:
+    """How often each rule is evaluated, matches and fires, and the batches of its first and last firing."""
 
+    def run(rules: pa.Table, seen: Seen) -> Iterator[dict[str, pa.Array]]:
+        ids = _numbers(rules, "alert_id")
+        for rows, met, hit, fired in _hits(rules, seen):
+            never = ~fired.any(axis=1)
+            yield {
+                "alert_id": pa.array(ids[rows]), "evaluations": pa.array(met.sum(axis=1)), "hits": pa.array(hit.sum(axis=1)),
+                "firings": pa.array(fired.sum(axis=1)), "first_fired": pa.array(seen.batch[fired.argmax(axis=1)], mask=never),
+                "last_fired": pa.array(seen.batch[len(seen.batch) - 1 - fired[:, ::-1].argmax(axis=1)], mask=never),
+            }
 
-def rising_edges(registry: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every evaluation at which a rule becomes true, with the batch of the evaluation before (``prev_batch``)."""
-    checkpoint_dir(spans.sparkSession)
-    spans = spans.join(registry.select("symbol").distinct(), "symbol", "left_semi").checkpoint()
-    return first_evaluations(registry, spans).unionByName(crossed_thresholds(registry, spans))
+    schema = "symbol string, alert_id bigint, evaluations bigint, hits bigint, firings bigint, first_fired bigint, last_fired bigint"
+    return over_rules(registry, observed, run, schema)

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickwise.functions.rules import rule_matches
 from tickwise.operators.bars import BAR_COLUMNS
 from tickwise.operators.indexing import with_index
 from tickwise.operators.listings import CHUNK_SIZE
-from tickwise.functions.money import leg_worth, micros_to_value, price_micros
-from tickwise.operators.portfolios import DEFAULT_LEG_SALTS
-from tickwise.operators.rules import evaluate_rules, instrument_observations, with_previous_observation
+from tickwise.operators.crossings import evaluation_counts, observed_series
+from tickwise.operators.series import portfolio_series
 from tickwise.session import checkpoint_dir
 
 MICROS_PER_DAY = 86_400_000_000
@@ -155,63 +153,26 @@ def catch_up_requests(last_days: DataFrame, earliest: dt.date, latest: DataFrame
     )
 
 
-def portfolio_closes(legs: DataFrame, closes: DataFrame, salts: int = DEFAULT_LEG_SALTS) -> DataFrame:
-    """Each portfolio's value on every date when one of its symbols has a close.
-
-    The value is a running sum of ``quantity x change of the close``, exact in
-    millionths. Legs are spread by a hash of the portfolio, so a symbol
-    that most portfolios hold is shared by many tasks.
-    """
-    per_symbol = Window.partitionBy("symbol").orderBy("date")
-    changes = closes.select("symbol", "date", price_micros(F.col("close")).alias("micros")).withColumn(
-        "before", F.lag("micros").over(per_symbol)
-    )
-    salted = legs.select("portfolio", "symbol", "quantity").withColumn(
-        "salt", F.pmod(F.xxhash64("portfolio"), F.lit(salts)).cast("int")
-    )
-    used = salted.select("symbol", "salt").distinct()
-    per_date = (
-        salted.join(changes.join(used, "symbol"), ["symbol", "salt"])
-        .groupBy("portfolio", "date")
-        .agg(F.sum(leg_worth(F.col("quantity"), F.col("micros")) - leg_worth(F.col("quantity"), F.col("before"))).alias("delta"))
-    )
-    so_far = Window.partitionBy("portfolio").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_date.select("portfolio", "date", micros_to_value(F.sum("delta").over(so_far)).alias("value"))
-
-
 def backtest_rules(registry: DataFrame, history: DataFrame, legs: DataFrame) -> DataFrame:
     """How often each rule would have been evaluated, matched and fired over the daily history.
 
     Rules meet all observations of their instrument in date order, whenever
-    they were registered; delays have no effect. A rule fires when it matches
-    and did not match its instrument's previous observation. Pairs of rule and
-    observation are spread by rule id and counted where they arise.
+    they were registered; delays have no effect. A portfolio is observed on
+    every date when one of its symbols has a close. Pairs of rule and
+    observation are counted where they arise.
     """
-    closes = history.filter(F.col("close").isNotNull())
     day = F.unix_date("date").cast("bigint").alias("batch_id")
-    observations = instrument_observations(
-        closes.select(day, "symbol", F.lit(0).cast("bigint").alias("seq"), F.col("close").alias("price"), "volume"),
-        portfolio_closes(legs, closes).select(day, "portfolio", "value"),
-    )
+    closes = history.filter(F.col("close").isNotNull()).select("symbol", day, F.col("close").alias("price"), "volume")
+    named = registry.select("symbol").distinct()
+    none = F.lit(None).cast("bigint")
+    watched = legs.join(named.withColumnRenamed("symbol", "portfolio"), "portfolio", "left_semi")
+    values = portfolio_series(watched.select("portfolio", "symbol", "quantity", none.alias("registered_batch")), closes, none, every_quote=True)
     always = registry.withColumn("registered_batch", F.lit(-(2**63)).cast("bigint"))
-    pairs = evaluate_rules(always, with_previous_observation(observations))
-    matched_before = F.col("prev_batch").isNotNull() & rule_matches(
-        F.col("field"), F.col("op"), F.col("threshold"), F.col("prev_price"), F.col("prev_volume")
-    )
-    fired_on = F.when(F.col("hit") & ~matched_before, F.date_from_unix_date(F.col("batch_id").cast("int")))
-    counts = (
-        pairs.select("symbol", "alert_id", "hit", fired_on.alias("fired_on"))
-        .groupBy("symbol", "alert_id")
-        .agg(
-            F.count(F.lit(1)).alias("evaluations"),
-            F.count_if("hit").alias("hits"),
-            F.count("fired_on").alias("firings"),
-            F.min("fired_on").alias("first_fired"),
-            F.max("fired_on").alias("last_fired"),
-        )
-    )
+    counts = evaluation_counts(always, observed_series(closes.join(named, "symbol", "left_semi"), values))
+    on = lambda c: F.date_from_unix_date(F.col(c).cast("int")).alias(c)
     return (
         registry.select("symbol", "alert_id")
         .join(counts, ["symbol", "alert_id"], "left")
+        .select("symbol", "alert_id", "evaluations", "hits", "firings", on("first_fired"), on("last_fired"))
         .na.fill(0, ["evaluations", "hits", "firings"])
     )

@@ -14,14 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from tickwise.functions.money import leg_worth, micros_to_value, price_micros
-
-# Legs of one symbol are spread over this many join partitions (keyed by a
-# hash of the portfolio), so a symbol held by a large share of all
-# portfolios is not repriced in one task.
-DEFAULT_LEG_SALTS = 32
 
 
 def admitted_pairs(holdings: DataFrame) -> DataFrame:
@@ -111,62 +103,11 @@ def leg_prices_by_batch(
     )
 
 
-def portfolio_value_spans(
-    registrations: DataFrame,
-    quotes: DataFrame,
-    prices: DataFrame,
-    last_batch: Column,
-    unpriced: str = "defer",
-    salts: int = DEFAULT_LEG_SALTS,
-) -> DataFrame:
-    """Every portfolio's value from its first priced batch to ``last_batch``, as spans of batches without a change.
-
-    Equal to summing ``quantity x price`` over :func:`leg_prices_by_batch`,
-    but computed from price changes: a priced leg contributes
-    what it is worth at its priced batch, and the change of that at each later
-    quote of its symbol. A running sum per portfolio, carried
-    through batches without changes, gives the value. Work grows with legs x
-    quote changes instead of legs x batches, and everything is exact
-    decimal arithmetic on millionths.
-    """
-    if unpriced not in ("defer", "drop"):
-        raise ValueError(f"unpriced must be 'defer' or 'drop', not {unpriced!r}")
-    legs = registrations.filter(F.col("priced_batch").isNotNull())
-    if unpriced == "drop":
-        legs = legs.filter(F.col("registration_price").isNotNull())
-    legs = legs.select("portfolio", "symbol", "quantity", "priced_batch").withColumn(
-        "salt", F.pmod(F.xxhash64("portfolio"), F.lit(salts)).cast("int")
-    )
-
-    # Opening contribution: the price carried at the priced batch.
-    opening = legs.join(
-        prices.select("symbol", F.col("batch_id").alias("priced_batch"), "price_micros"), ["symbol", "priced_batch"]
-    ).select("portfolio", F.col("priced_batch").alias("batch_id"), leg_worth(F.col("quantity"), F.col("price_micros")).alias("delta"))
-
-    # Later contributions: each quote's change against the symbol's previous quote.
-    per_symbol = Window.partitionBy("symbol").orderBy("batch_id")
-    changes = (
-        quotes.select("symbol", "batch_id", price_micros(F.col("price")).alias("micros"))
-        .withColumns({"before": F.lag("micros").over(per_symbol), "later": F.lag("batch_id").over(per_symbol).isNotNull()})
-        .filter(F.col("later") & ~F.col("micros").eqNullSafe(F.col("before")))
-    )
-    used = legs.select("symbol", "salt").distinct()
-    fanned = changes.join(used, "symbol")
-    worth = lambda micros: leg_worth(F.col("quantity"), F.col(micros))
-    moves = (
-        legs.join(fanned, ["symbol", "salt"])
-        .filter(F.col("batch_id") > F.col("priced_batch"))
-        .select("portfolio", "batch_id", (worth("micros") - worth("before")).alias("delta"))
-    )
-
-    per_batch = opening.unionByName(moves).groupBy("portfolio", "batch_id").agg(F.sum("delta").alias("delta"))
-    per_portfolio = Window.partitionBy("portfolio").orderBy("batch_id")
-    running = per_batch.withColumn(
-        "total", F.sum("delta").over(per_portfolio.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("valid_to", F.coalesce(F.lead("batch_id").over(per_portfolio) - 1, last_batch))
-    return running.select("portfolio", "batch_id", "valid_to", micros_to_value(F.col("total")).alias("value"))
+def priced_at_registration(pairs: DataFrame, first_quotes: DataFrame) -> DataFrame:
+    """Pairs whose symbol had a quote when they were registered."""
+    return pairs.join(first_quotes, "symbol").filter("first_quote_batch <= registered_batch").drop("first_quote_batch")
 
 
 def portfolio_values(spans: DataFrame) -> DataFrame:
-    """The value in every batch of :func:`portfolio_value_spans`."""
+    """The value in every batch of :func:`tickwise.operators.series.value_spans`."""
     return spans.select("portfolio", F.explode(F.sequence("batch_id", "valid_to")).alias("batch_id"), "value")

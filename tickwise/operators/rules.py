@@ -1,20 +1,12 @@
-"""Rule registry and rule evaluation against observations."""
+"""Rule registry, and what rules are evaluated against."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from tickwise.functions.rules import rule_matches
 
 REGISTRY_COLUMNS = ["symbol", "alert_id", "registered_batch", "email", "delay_ms", "op", "field", "threshold"]
 
-# Rules on one instrument are spread over up to this many join partitions,
-# keyed by a hash of the rule id, so a heavily watched symbol never puts all of
-# its rule x observation pairs into one task.
-DEFAULT_RULE_SALTS = 32
-
 
 def rule_registry(rules: DataFrame) -> DataFrame:
     """One definition per (symbol, alert_id): the earliest batch wins, then the
@@ -59,43 +51,3 @@ def instrument_observations(quotes: DataFrame, portfolio_values: DataFrame) -> D
         F.lit(1).cast("bigint").alias("volume"),
     )
     return symbols.unionByName(portfolios)
-
-
-def kind_order():
-    """A portfolio observation is evaluated before a symbol observation of the same batch."""
-    return F.when(F.col("kind") == "portfolio", F.lit(0)).otherwise(F.lit(1))
-
-
-def with_previous_observation(observations: DataFrame) -> DataFrame:
-    """Attach each instrument's previous observation (batch, price, volume).
-
-    Windows are per instrument over at most two observations per batch, so
-    they stay bounded however many rules watch the instrument.
-    """
-    ordered = observations.withColumn("kind_order", kind_order())
-    w = Window.partitionBy("symbol").orderBy("batch_id", "kind_order")
-    return (
-        ordered.withColumn("prev_batch", F.lag("batch_id").over(w))
-        .withColumn("prev_price", F.lag("price").over(w))
-        .withColumn("prev_volume", F.lag("volume").over(w))
-    )
-
-
-def evaluate_rules(registry: DataFrame, observations: DataFrame, salts: int = DEFAULT_RULE_SALTS) -> DataFrame:
-    """Pair every rule with every observation of its instrument from its registration batch on.
-
-    The equi-join is on ``(symbol, salt)``: a rule's salt is a hash of its id,
-    and each observation is copied only to the salts that rules of its
-    instrument actually use (at most ``salts``, and never more copies than the
-    instrument has rules). A hot symbol's pairs are thereby split across
-    tasks, and the result is already clustered for per-rule windows on
-    ``(symbol, salt, alert_id)``.
-
-    Output: the rule's definition, the observation and ``hit``.
-    """
-    salted = registry.withColumn("salt", F.pmod(F.xxhash64("alert_id"), F.lit(salts)).cast("int"))
-    used = salted.select("symbol", "salt").distinct()
-    fanned = observations.join(used, "symbol")
-    pairs = salted.join(fanned, ["symbol", "salt"]).filter(F.col("batch_id") >= F.col("registered_batch"))
-    hit = rule_matches(F.col("field"), F.col("op"), F.col("threshold"), F.col("price"), F.col("volume"))
-    return pairs.withColumn("hit", hit)
