@@ -26,7 +26,7 @@ def _set_aside(spark) -> int:
     return sum(name.startswith("part-") for _, _, names in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")) for name in names)
 
 
-@pytest.mark.parametrize("job", ["replay_alerts", "replay_alerts_cooldown", "alert_notifications", "rule_evaluations", "alert_states", "portfolio_values", "instrument_observations"])
+@pytest.mark.parametrize("job", ["replay_alerts", "replay_alerts_cooldown", "alert_notifications", "rule_evaluations", "alert_states", "portfolio_values", "instrument_observations", "portfolio_values_drop_unpriced"])
 def test_no_row_for_each_pair_is_moved(spark, scratch_dir, job):
     # Made-up lines: every portfolio holds both symbols, and every rule watches one of them or the first portfolio.
     ticks = {b: [f"{2 * b},AAA,{100 + b % 7},{b}", f"{2 * b + 1},BBB,{50 + b % 5},{b}"] for b in range(BATCHES)}
