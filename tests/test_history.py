@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tests.conftest import tables
+from tests.test_moved_rows import moved_rows
 from tickwise.operators import history
 from tickwise.plans import history as jobs
 
@@ -81,3 +82,18 @@ def test_jobs_keep_their_keys(spark, scratch_dir, scale):
     rolled = jobs.end_of_day_rollover(spark, root, os.path.join(scratch_dir, "day"))
     seeds = spark.read.text(os.path.join(scratch_dir, "day", "seed_ticks.txt"))
     assert rolled.filter("seed_price IS NOT NULL").count() == seeds.count() > 0
+
+
+def test_backtest_moves_no_row_for_each_pair(spark):
+    # Made-up closes: 40 portfolios hold the same symbol, and each has a rule.
+    days = [D1 + dt.timedelta(days=i) for i in range(200)]
+    prices = spark.createDataFrame([("A", d, None, None, None, 1.0 + i % 3, 1, None) for i, d in enumerate(days)], BAR)
+    legs = spark.createDataFrame([(f"_P{i}", "A", i) for i in range(40)], "portfolio string, symbol string, quantity bigint")
+    registry = spark.createDataFrame(
+        [(f"_P{i}", i, 0, "x@example.com", 0, ">", "P", 2.5 * i) for i in range(40)],
+        "symbol string, alert_id bigint, registered_batch bigint, email string, delay_ms bigint, op string, field string, threshold double",
+    )
+    found = history.backtest_rules(registry, prices, legs)
+    assert {(r["evaluations"], r["hits"], r["firings"]) for r in found.filter("alert_id > 0").collect()} == {(200, 66, 66)}
+    found.collect()
+    assert moved_rows(found._jdf.queryExecution().executedPlan()) < 2000

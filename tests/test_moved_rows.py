@@ -10,16 +10,16 @@ from tickwise.plans import alerting
 BATCHES, PORTFOLIOS, RULES = 200, 40, 40
 
 
-def _moved(plan) -> int:
+def moved_rows(plan) -> int:
     """Rows that the shuffles of an executed plan wrote."""
     name = plan.nodeName()
     if name == "AdaptiveSparkPlan":
-        return _moved(plan.executedPlan())
+        return moved_rows(plan.executedPlan())
     if name.endswith("QueryStage"):
-        return _moved(plan.plan())
+        return moved_rows(plan.plan())
     metrics, children = plan.metrics(), plan.children()
     own = metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0
-    return own + sum(_moved(children.apply(i)) for i in range(children.size()))
+    return own + sum(moved_rows(children.apply(i)) for i in range(children.size()))
 
 
 def _set_aside(spark) -> int:
@@ -27,7 +27,7 @@ def _set_aside(spark) -> int:
 
 
 @pytest.mark.parametrize("job", ["replay_alerts", "replay_alerts_cooldown", "alert_notifications", "rule_evaluations", "alert_states", "portfolio_values", "instrument_observations", "portfolio_values_drop_unpriced"])
-def test_no_row_for_each_pair_is_moved(spark, scratch_dir, job):
+def test_no_row_for_each_pair_ismoved_rows(spark, scratch_dir, job):
     # Made-up lines: every portfolio holds both symbols, and every rule watches one of them or the first portfolio.
     ticks = {b: [f"{2 * b},AAA,{100 + b % 7},{b}", f"{2 * b + 1},BBB,{50 + b % 5},{b}"] for b in range(BATCHES)}
     watched = ["AAA", "BBB", "_P0"]
@@ -39,4 +39,4 @@ def test_no_row_for_each_pair_is_moved(spark, scratch_dir, job):
     found = getattr(alerting, job)(spark, scratch_dir)
     assert len(found.collect()) > 50
     assert _set_aside(spark) == before
-    assert _moved(found._jdf.queryExecution().executedPlan()) < 3 * 2 * BATCHES + 10 * (PORTFOLIOS + RULES)
+    assert moved_rows(found._jdf.queryExecution().executedPlan()) < 3 * 2 * BATCHES + 10 * (PORTFOLIOS + RULES)
