@@ -34,8 +34,12 @@ def with_batch(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file, line_no)``; copies of a doubly captured file collapse."""
-    return lines.dropDuplicates(["file", "line_no"])
+    """One row per ``(file, line_no)``; copies of a doubly captured file collapse.
+
+    Few lines have copies, so lines are dealt out before they are compared: sorting them where they are read
+    would hold a whole input split in memory and drop next to nothing.
+    """
+    return lines.repartition("file", "line_no").dropDuplicates(["file", "line_no"])
 
 
 def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
