@@ -16,7 +16,7 @@ def _write_lines(root: str) -> None:
     write_table(root, "portfolio_lines", [])
 
 
-@pytest.mark.parametrize("job, size", [("tick_parse", FILES * LINES)])
+@pytest.mark.parametrize("job, size", [("tick_parse", FILES * LINES), ("input_rejects", 1)])
 def test_lines_are_not_sorted_where_they_are_read(spark, scratch_dir, job, size):
     _write_lines(scratch_dir)
     found = getattr(alerting, job)(spark, scratch_dir)
