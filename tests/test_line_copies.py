@@ -3,6 +3,7 @@
 import pytest
 
 from tests.lines import line_rows, write_table
+from tests.test_moved_rows import moved_rows
 from tickwise.plans import alerting
 
 FILES, LINES = 20, 50
@@ -24,3 +25,10 @@ def test_lines_are_not_sorted_where_they_are_read(spark, scratch_dir, job, size)
     plan = found._jdf.queryExecution().executedPlan().toString()
     read = [part.split("FileScan")[0] for part in plan.split("Exchange")[1:]]
     assert read and not any("Sort" in part for part in read)
+
+
+def test_audit_finds_equal_ticks_in_one_move(spark, scratch_dir):
+    _write_lines(scratch_dir)
+    found = alerting.tick_file_audit(spark, scratch_dir)
+    assert {(row.lines, row.rejected, row.repeated, row.late) for row in found.collect()} == {(LINES, 0, 0, 0), (1, 1, 0, 0)}
+    assert moved_rows(found._jdf.queryExecution().executedPlan()) < 6.5 * FILES * LINES

@@ -14,18 +14,18 @@ def tick_file_audit(decoded: DataFrame, quotes: DataFrame) -> DataFrame:
 
     ``decoded`` holds each line once. A tick is repeated if an earlier batch had an equal one, and late if
     it isn't but its ``seq`` is below one that its symbol had in an earlier batch. A quote is stale if such
-    an old tick became its batch's quote. Windows are per symbol over one row per batch; ticks meet them by
-    symbol and batch, so a heavily traded symbol is spread over all batches.
+    an old tick became its batch's quote. Windows are per symbol over one row per batch, and over equal
+    ticks; ticks meet the former by symbol and batch, so a heavily traded symbol is spread over all batches.
     """
     ticks = decoded.filter("accepted").select("file", "batch_id", *_TICK)
-    first_sent = ticks.groupBy(*_TICK).agg(F.min("batch_id").alias("first_batch"))
+    first_batch = F.min("batch_id").over(Window.partitionBy(*_TICK))
     before = Window.partitionBy("symbol").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     newest = ticks.groupBy("symbol", "batch_id").agg(F.max("seq").alias("newest")).withColumn("newest", F.max("newest").over(before))
     quoted = quotes.select("symbol", "batch_id", F.struct("seq", "price", "volume").alias("quote"))
     old = F.coalesce(F.col("seq") < F.col("newest"), F.lit(False))
-    repeated = F.col("first_batch") < F.col("batch_id")
+    repeated = F.col("repeated")
     judged = (
-        ticks.join(first_sent, _TICK)
+        ticks.withColumn("repeated", first_batch < F.col("batch_id"))
         .join(newest.join(quoted, ["symbol", "batch_id"]), ["symbol", "batch_id"])
         .groupBy("file", "batch_id", "symbol")
         .agg(
