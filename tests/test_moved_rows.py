@@ -40,3 +40,15 @@ def test_no_row_for_each_pair_ismoved_rows(spark, scratch_dir, job):
     assert len(found.collect()) > 50
     assert _set_aside(spark) == before
     assert moved_rows(found._jdf.queryExecution().executedPlan()) < 3 * 2 * BATCHES + 10 * (PORTFOLIOS + RULES)
+
+
+def test_prices_of_legs_are_not_moved(spark, scratch_dir):
+    # Made-up lines: every portfolio holds both symbols.
+    ticks = {b: [f"{2 * b},AAA,{100 + b % 7},{b}", f"{2 * b + 1},BBB,{50 + b % 5},{b}"] for b in range(BATCHES)}
+    write_table(scratch_dir, "tick_lines", line_rows(ticks, "t"))
+    write_table(scratch_dir, "rule_lines", [])
+    write_table(scratch_dir, "portfolio_lines", line_rows({0: [f"_P{i},AAA:1,BBB:{i}" for i in range(PORTFOLIOS)]}, "p"))
+    found = alerting.leg_prices_by_batch(spark, scratch_dir)
+    pairs = 2 * BATCHES * PORTFOLIOS
+    assert len(found.collect()) == pairs
+    assert moved_rows(found._jdf.queryExecution().executedPlan()) < pairs / 3

@@ -5,9 +5,9 @@ it appears; all of its legs in that batch add up, and later legs for the pair
 are ignored. Legs whose symbol has no quote yet wait until the first quote
 (``unpriced='defer'``) or are dropped for good (``unpriced='drop'``).
 
-Prices per batch come from :func:`tickwise.operators.quotes.prices_by_batch`,
-and every join below is an equi-join on ``(symbol, batch_id)``: a symbol held
-by many portfolios is spread over all batches instead of one task.
+Prices per batch come from :func:`tickwise.operators.quotes.prices_by_batch`.
+Registrations meet them by ``(symbol, batch_id)``, so a symbol held by many
+portfolios is spread over all batches instead of one task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.operators.series import packed
+
+LEGS_PER_GROUP = 2000
 
 def admitted_pairs(holdings: DataFrame) -> DataFrame:
     """One row per (portfolio, symbol): ``registered_batch`` and the summed quantity of that batch.
@@ -86,20 +89,26 @@ def registration_quotes(pairs: DataFrame, prices: DataFrame) -> DataFrame:
 def leg_prices_by_batch(
     registrations: DataFrame, prices: DataFrame, last_batch: Column, unpriced: str = "defer"
 ) -> DataFrame:
-    """Every priced pair in every batch from ``priced_batch`` to ``last_batch`` with its current price."""
+    """Every priced pair in every batch from ``priced_batch`` to ``last_batch`` with its current price.
+
+    Prices travel as arrays to groups of about ``LEGS_PER_GROUP`` legs of their symbol, so a row for each leg
+    and batch arises where it is returned and is never moved.
+    """
     if unpriced not in ("defer", "drop"):
         raise ValueError(f"unpriced must be 'defer' or 'drop', not {unpriced!r}")
     legs = registrations.filter(F.col("priced_batch").isNotNull())
     if unpriced == "drop":
         legs = legs.filter(F.col("registration_price").isNotNull())
-    expanded = legs.select(
-        "portfolio",
-        "symbol",
-        "quantity",
-        F.explode(F.sequence(F.col("priced_batch"), last_batch)).alias("batch_id"),
-    )
-    return expanded.join(prices.select("symbol", "batch_id", "price", "price_micros"), ["symbol", "batch_id"]).select(
-        "portfolio", "symbol", "batch_id", "quantity", "price", "price_micros"
+    groups = legs.groupBy("symbol").agg(F.ceil(F.count(F.lit(1)) / LEGS_PER_GROUP).cast("int").alias("groups"))
+    dealt = legs.join(groups, "symbol").withColumn("group", F.pmod(F.xxhash64("portfolio"), "groups").cast("int"))
+    series = packed(prices.filter(F.col("batch_id") <= last_batch), ["price"]).join(groups, "symbol").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    priced = F.arrays_zip(F.col("batches").alias("batch_id"), "price")
+    return (
+        dealt.drop("groups")
+        .join(series.drop("groups"), ["symbol", "group"])
+        .select("portfolio", "symbol", "quantity", "priced_batch", F.inline(priced))
+        .filter("batch_id >= priced_batch")
+        .select("portfolio", "symbol", "batch_id", "quantity", "price")
     )
 
 
